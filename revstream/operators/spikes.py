@@ -89,7 +89,8 @@ def running_article_count(edits: DataFrame, chunk_size: int = RUNNING_CHUNK) ->
             .select("seq", "running_count"))
 
 
-def polled_spike_alerts(kept: DataFrame, spike_at: int = MINUTE_SPIKE_AT) -> DataFrame:
+def polled_spike_alerts(kept: DataFrame, spike_at: int = MINUTE_SPIKE_AT,
+                        prior: DataFrame | None = None) -> DataFrame:
     """Poll-path alerts from kept changes (with response_id, position and
     event_time = poll time).
 
@@ -98,7 +99,9 @@ def polled_spike_alerts(kept: DataFrame, spike_at: int = MINUTE_SPIKE_AT) -> Dat
     consecutive: a response that brings k changes after ``before`` earlier
     ones alerts when before + k >= 5, holding max(before + 1, 5). The window
     runs over per-response counts, bounded by the responses in one minute.
-    When two responses share a poll time, the lower response_id wins.
+    ``prior`` (window_start, title, wiki, prior_count) adds changes kept by
+    earlier batches. When two responses share a poll time, the lower
+    response_id wins.
     """
     per_response = (kept.groupBy("response_id", "event_time", *ARTICLE)
                     .agg(F.count(F.lit(1)).alias("k"))
@@ -106,6 +109,9 @@ def polled_spike_alerts(kept: DataFrame, spike_at: int = MINUTE_SPIKE_AT) -> Dat
     w = (Window.partitionBy(*ARTICLE, "_minute").orderBy("event_time", "response_id")
          .rowsBetween(Window.unboundedPreceding, -1))
     ran = per_response.withColumn("before", F.coalesce(F.sum("k").over(w), F.lit(0)))
+    if prior is not None:
+        ran = (ran.join(prior.withColumnRenamed("window_start", "_minute"), [*ARTICLE, "_minute"], "left")
+               .withColumn("before", F.col("before") + F.coalesce("prior_count", F.lit(0))))
     alerts = (ran.filter(F.col("before") + F.col("k") >= spike_at)
               .withColumn("edits_in_window", F.greatest(F.col("before") + 1, F.lit(spike_at)).cast("long")))
     first = F.min(F.struct("response_id", "edits_in_window"))
