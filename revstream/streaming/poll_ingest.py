@@ -55,18 +55,25 @@ def new_sightings(spark: SparkSession, changes: DataFrame, target: str, batch_id
     return first.join(seen, cond, "left_anti")
 
 
+def store_kept_edits(fresh: DataFrame, target: str, batch_id: int) -> DataFrame:
+    """Store the batch's new sightings as edits, with their change key;
+    returns the kept edits."""
+    kept = P.normalize_polled(fresh).join(
+        fresh.select("response_id", "position", *[F.col(k).alias(c) for k, c in zip(P.CHANGE_KEY, KEY_COLS)]),
+        ["response_id", "position"])
+    rows = kept.withColumn("event_date", RF.utc_date("event_time")).withColumn(
+        "ingested_at", F.current_timestamp())
+    write_batch(rows, f"{target}/{EDITS}", batch_id, ("event_date",))
+    return kept
+
+
 def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, batch_id: int,
                        delay: timedelta = DEFAULT_DELAY) -> None:
     fresh = new_sightings(spark, changes, target, batch_id, delay).persist()
     try:
         if fresh.isEmpty():
             return
-        kept = P.normalize_polled(fresh).join(
-            fresh.select("response_id", "position", *[F.col(k).alias(c) for k, c in zip(P.CHANGE_KEY, KEY_COLS)]),
-            ["response_id", "position"])
-        rows = kept.withColumn("event_date", RF.utc_date("event_time")).withColumn(
-            "ingested_at", F.current_timestamp())
-        write_batch(rows, f"{target}/{EDITS}", batch_id, ("event_date",))
+        kept = store_kept_edits(fresh, target, batch_id)
 
         touched = kept.select(RF.minute_floor("event_time").alias("window_start"), "title", "wiki",
                               RF.utc_date("event_time").alias("event_date")).distinct().persist()
