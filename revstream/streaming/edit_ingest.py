@@ -21,10 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 from revstream import functions as RF
 from revstream.operators import rollups
 from revstream.schemas import EDIT_FIELDS, MINUTE_STATS_COLS
+from revstream.schemas import SPIKE_ALERTS as SPIKE_ALERTS_SCHEMA
 from revstream.sources import change_feed as CF
 from revstream.sources import edit_messages as EM
 from revstream.sources.sinks import write_batch
-from revstream.streaming.tables import replace_by_key
+from revstream.streaming.tables import read_batches, replace_by_key
 
 EDITS, ARTICLE_COUNTS, SPIKE_ALERTS, MINUTE_STATS = "edits", "article_counts", "spike_alerts", "minute_stats"
 
@@ -115,6 +116,9 @@ def start_edit_ingest(edits: DataFrame, target: str, ids: Sequence[str], order:
             .start())
 
 
+STORED_SCHEMAS = {SPIKE_ALERTS: SPIKE_ALERTS_SCHEMA}
+
+
 def read_stored(spark: SparkSession, target: str, table: str) -> DataFrame:
     """A table the job wrote, without bookkeeping columns."""
-    return spark.read.parquet(f"{target}/{table}").drop("batch_id", "part_date")
+    return read_batches(spark, f"{target}/{table}", STORED_SCHEMAS.get(table)).drop("batch_id", "part_date")

@@ -22,19 +22,19 @@ from pyspark.sql.streaming import StreamingQuery
 from revstream import functions as RF
 from revstream.operators import rollups, spikes
 from revstream.schemas import ARTICLE_COUNT_COLS, MINUTE_STATS_COLS, SPIKE_ALERT_COLS
+from revstream.schemas import SPIKE_ALERTS as SPIKE_ALERTS_SCHEMA
 from revstream.sources import poll as P
 from revstream.sources.sinks import write_batch
-from revstream.streaming.tables import _exists, replace_by_key
+from revstream.streaming.tables import read_batches, replace_by_key
 
 EDITS, ARTICLE_COUNTS, SPIKE_ALERTS, MINUTE_STATS = "edits", "article_counts", "spike_alerts", "minute_stats"
 DEFAULT_DELAY = timedelta(hours=72)
 KEY_COLS = ("key_language", "key_title", "key_timestamp")
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+def _earlier(spark: SparkSession, path: str, batch_id: int, schema=None) -> DataFrame | None:
+    stored = read_batches(spark, path, schema)
+    return None if stored is None else stored.filter(F.col("batch_id") < batch_id)
 
 
 def new_sightings(spark: SparkSession, changes: DataFrame, target: str, batch_id: int,
@@ -95,7 +95,7 @@ def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, bat
         prior = (in_articles.filter(F.col("batch_id") < batch_id)
                  .groupBy("window_start", "title", "wiki").agg(F.count(F.lit(1)).alias("prior_count")))
         alerts = spikes.polled_spike_alerts(kept, prior=prior).select(*SPIKE_ALERT_COLS)
-        earlier = _earlier(spark, f"{target}/{SPIKE_ALERTS}", batch_id)
+        earlier = _earlier(spark, f"{target}/{SPIKE_ALERTS}", batch_id, SPIKE_ALERTS_SCHEMA)
         if earlier is not None:
             alerts = alerts.join(earlier.select("detected_at", "title", "wiki"),
                                  ["detected_at", "title", "wiki"], "left_anti")
@@ -123,4 +123,5 @@ def start_poll_ingest(responses: DataFrame, target: str, delay: timedelta = DEFA
 
 
 def read_stored(spark: SparkSession, target: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/{table}").drop("batch_id", "part_date")
+    schema = SPIKE_ALERTS_SCHEMA if table == SPIKE_ALERTS else None
+    return read_batches(spark, f"{target}/{table}", schema).drop("batch_id", "part_date")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from revstream import functions as RF
 
@@ -27,6 +28,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """A table written batch by batch, or None before its first write. A
+    table whose batches all held no rows has no files, so pass ``schema``
+    where that can happen; it reads as empty."""
+    if not _exists(spark, path):
+        return None
+    if schema is not None:
+        full = StructType(list(schema.fields) + [StructField("batch_id", IntegerType())])
+        return spark.read.schema(full).parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     if not _exists(spark, path):
         return None
