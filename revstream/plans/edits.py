@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,7 +136,14 @@ def refresh_touched_minutes(spark: SparkSession, tables_dir: str,
     edits = _edits(spark, tables_dir)
     touched = (edits.filter(F.col("ingested_at") >= F.lit(since))
                .select(RF.minute_floor("event_time").alias("_minute")).distinct())
-    in_touched = (edits.withColumn("_minute", RF.minute_floor("event_time"))
+    first, last = touched.agg(F.min("_minute"), F.max("_minute")).collect()[0]
+    if first is None:
+        return rollups.minute_stats(edits.limit(0))
+    # The touched time range reaches the scan, so row groups (or date
+    # partitions) outside it are skipped before the semi join.
+    in_range = edits.filter((F.col("event_time") >= F.lit(first))
+                            & (F.col("event_time") < F.lit(last + timedelta(minutes=1))))
+    in_touched = (in_range.withColumn("_minute", RF.minute_floor("event_time"))
                   .join(touched, "_minute", "left_semi").drop("_minute"))
     return rollups.minute_stats(in_touched)
 
