@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revstream.catalog import read_table
 from revstream.operators import reports as R
+from revstream.operators import spikes
 from revstream.plans import DEFAULT_AS_OF
 
 
@@ -129,3 +130,8 @@ def api_json_responses(spark: SparkSession, tables_dir: str, as_of: datetime = D
         row = body.select(F.lit(endpoint).alias("endpoint"), "body")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def spike_episodes(spark: SparkSession, tables_dir: str, gap_minutes: int = 10) -> DataFrame:
+    """Repeated alerts of an article grouped into episodes split by quiet gaps."""
+    return spikes.spike_episodes(read_table(spark, tables_dir, "spike_alerts"), gap_minutes)
