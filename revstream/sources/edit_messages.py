@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revstream import functions as RF
 from revstream.schemas import EDIT_FIELDS, EDIT_RECORD
-from revstream.sources.json_text import is_json_object
+from revstream.sources.json_text import parse_json_object
 
 BROKER_ID = ("partition", "offset")
 REQUIRED = ("event_time", "title", "wiki", "language")
@@ -22,8 +22,7 @@ def decode_edit_messages(records: DataFrame, keep: Iterable[str] = BROKER_ID,
     A value that is null or not one complete JSON object gives 11 nulls;
     ``event_time`` stays text.
     """
-    text = F.col(value_col).cast("string")
-    rec = F.when(is_json_object(text), F.from_json(text, EDIT_RECORD))
+    rec = parse_json_object(F.col(value_col).cast("string"), EDIT_RECORD)
     return records.select(*keep, rec.alias("r")).select(
         *keep, *[F.col("r")[f].alias(f) for f in EDIT_FIELDS])
 

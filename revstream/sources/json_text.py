@@ -1,9 +1,12 @@
-"""Checks on JSON text."""
+"""Parsing JSON text that may be cut short, junk, or not an object."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+CORRUPT = "_corrupt_record"
 
 
 def is_json_object(text: Column) -> Column:
@@ -16,3 +19,18 @@ def is_json_object(text: Column) -> Column:
         F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith(F.lit("}")),
         F.lit(False),
     )
+
+
+def parse_json_object(text: Column, schema: StructType) -> Column:
+    """``from_json`` of ``text`` when it is one complete JSON object, else null.
+
+    One parse on the common path: the parser's corrupt-record column is
+    empty for a well-formed object. Only rows it flags (cut short, not an
+    object, or a field of another type) are checked a second time, and an
+    object whose only fault is a field's type keeps its other fields.
+    """
+    parsed = F.from_json(text, StructType(list(schema.fields) + [StructField(CORRUPT, StringType())]))
+    ok = (F.when(parsed.isNull(), F.lit(False))
+          .when(parsed[CORRUPT].isNull(), F.coalesce(F.rtrim(text).endswith(F.lit("}")), F.lit(False)))
+          .otherwise(is_json_object(text)))
+    return F.when(ok, F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))

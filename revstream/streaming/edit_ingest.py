@@ -40,7 +40,7 @@ def valid_message_edits(records: DataFrame) -> DataFrame:
 
 def valid_feed_edits(lines: DataFrame) -> DataFrame:
     """Raw feed lines -> valid edits through the producer's rules."""
-    records = CF.normalize_changes(CF.decode_change_feed(lines.select("capture_id", "data")))
+    records = CF.normalize_changes(CF.decode_and_parse(lines.select("capture_id", "data")))
     return EM.valid_edits(records)
 
 
