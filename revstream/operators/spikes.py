@@ -51,21 +51,35 @@ def baselined_spike_alerts(edits: DataFrame, lookback_minutes: int = 30,
                            seconds: int = BATCH_SECONDS) -> DataFrame:
     """Batch alerts with baseline_avg = the article's edits in the
     ``lookback_minutes`` before the bucket, divided by ``lookback_minutes``,
-    and spike_ratio = edits_in_window / baseline_avg (null when 0)."""
-    counts = batch_article_counts(edits, seconds)
-    bucket_sec = F.unix_seconds("bucket_start")
-    w = (Window.partitionBy(*ARTICLE).orderBy(bucket_sec)
-         .rangeBetween(-lookback_minutes * 60, -1))
-    with_base = counts.withColumn(
+    and spike_ratio = edits_in_window / baseline_avg (null when 0).
+
+    The look-back is a range join done as an equi-join on time blocks as
+    wide as the look-back: an alert's range [start - L, start) meets at most
+    two blocks, so each alert is paired with the article's buckets of two
+    blocks and the exact range is a filter. Only alerts get a baseline, and
+    no task holds more than one article-block of buckets.
+    """
+    span = lookback_minutes * 60
+    counts = batch_article_counts(edits, seconds).select(
+        "bucket_start", *ARTICLE, "edit_count", "is_spike", F.unix_seconds("bucket_start").alias("_sec"))
+    alerts = counts.filter("is_spike").select("bucket_start", *ARTICLE, "edit_count", "_sec")
+    first_blk = F.floor((F.col("_sec") - span) / span).cast("long")
+    probes = alerts.select("bucket_start", *ARTICLE, "_sec",
+                           F.explode(F.array(first_blk, first_blk + 1)).alias("_blk"))
+    history = counts.select(*ARTICLE, F.col("_sec").alias("_hsec"), F.col("edit_count").alias("_hn"),
+                            F.floor(F.col("_sec") / span).cast("long").alias("_blk"))
+    in_range = (probes.join(history, [*ARTICLE, "_blk"])
+                .filter((F.col("_hsec") >= F.col("_sec") - span) & (F.col("_hsec") < F.col("_sec"))))
+    before = in_range.groupBy("bucket_start", *ARTICLE).agg(F.sum("_hn").alias("_before"))
+    with_base = alerts.join(before, ["bucket_start", *ARTICLE], "left").withColumn(
+        "baseline_avg", F.coalesce("_before", F.lit(0)).cast("double") / F.lit(float(lookback_minutes)))
+    return with_base.select(
+        (F.col("bucket_start") + F.make_dt_interval(secs=F.lit(seconds))).alias("detected_at"),
+        *ARTICLE,
+        F.col("edit_count").alias("edits_in_window"),
         "baseline_avg",
-        F.coalesce(F.sum("edit_count").over(w), F.lit(0)).cast("double") / F.lit(float(lookback_minutes)))
-    return (with_base.filter("is_spike").select(
-                (F.col("bucket_start") + F.make_dt_interval(secs=F.lit(seconds))).alias("detected_at"),
-                *ARTICLE,
-                F.col("edit_count").alias("edits_in_window"),
-                "baseline_avg",
-                F.try_divide(F.col("edit_count").cast("double"), F.nullif("baseline_avg", F.lit(0.0))).alias("spike_ratio"),
-                F.lit(True).alias("is_active")))
+        F.try_divide(F.col("edit_count").cast("double"), F.nullif("baseline_avg", F.lit(0.0))).alias("spike_ratio"),
+        F.lit(True).alias("is_active"))
 
 
 def running_count(df: DataFrame, partition_cols, order_cols, chunk: F.Column,
