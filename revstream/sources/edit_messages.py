@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revstream import functions as RF
 from revstream.schemas import EDIT_FIELDS, EDIT_RECORD
-from revstream.sources.json_text import parse_json_object
+from revstream.sources.json_text import keep_where, with_json_object
 
 BROKER_ID = ("partition", "offset")
 REQUIRED = ("event_time", "title", "wiki", "language")
@@ -22,9 +22,8 @@ def decode_edit_messages(records: DataFrame, keep: Iterable[str] = BROKER_ID,
     A value that is null or not one complete JSON object gives 11 nulls;
     ``event_time`` stays text.
     """
-    rec = parse_json_object(F.col(value_col).cast("string"), EDIT_RECORD)
-    return records.select(*keep, rec.alias("r")).select(
-        *keep, *[F.col("r")[f].alias(f) for f in EDIT_FIELDS])
+    parsed = with_json_object(records, F.col(value_col).cast("string"), EDIT_RECORD, list(keep))
+    return parsed.select(*keep, *[F.col("r")[f].alias(f) for f in EDIT_FIELDS])
 
 
 def parse_edit_times(decoded: DataFrame) -> DataFrame:
@@ -37,8 +36,7 @@ def valid_edits(decoded: DataFrame) -> DataFrame:
 
     ``decoded`` holds event_time as text.
     """
-    return parse_edit_times(decoded).filter(
-        F.col("event_time").isNotNull() & F.col("title").isNotNull())
+    return keep_where(parse_edit_times(decoded), F.col("event_time").isNotNull() & F.col("title").isNotNull())
 
 
 def with_flag_defaults(edits: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,16 +21,33 @@ def is_json_object(text: Column) -> Column:
     )
 
 
-def parse_json_object(text: Column, schema: StructType) -> Column:
-    """``from_json`` of ``text`` when it is one complete JSON object, else null.
+def with_json_object(df: DataFrame, text: Column, schema: StructType, keep, out: str = "r") -> DataFrame:
+    """``keep`` columns plus ``out``: ``text`` parsed against ``schema`` when
+    it is one complete JSON object, else null.
 
-    One parse on the common path: the parser's corrupt-record column is
-    empty for a well-formed object. Only rows it flags (cut short, not an
-    object, or a field of another type) are checked a second time, and an
-    object whose only fault is a field's type keeps its other fields.
+    The parse is its own column, computed once per row: the parser's
+    corrupt-record column is empty for a well-formed object, and only the
+    rows it flags (cut short, not an object, or a field of another type)
+    are checked a second time. An object whose only fault is a field's
+    type keeps its other fields.
     """
-    parsed = F.from_json(text, StructType(list(schema.fields) + [StructField(CORRUPT, StringType())]))
-    ok = (F.when(parsed.isNull(), F.lit(False))
-          .when(parsed[CORRUPT].isNull(), F.coalesce(F.rtrim(text).endswith(F.lit("}")), F.lit(False)))
-          .otherwise(is_json_object(text)))
-    return F.when(ok, F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
+    full = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
+    parsed = df.select(*keep, text.alias("_text"), F.from_json(text, full).alias("_parsed"))
+    p = F.col("_parsed")
+    ok = (F.when(p.isNull(), F.lit(False))
+          .when(p[CORRUPT].isNull(), F.coalesce(F.rtrim("_text").endswith(F.lit("}")), F.lit(False)))
+          .otherwise(is_json_object(F.col("_text"))))
+    fields = F.struct(*[p[f.name].alias(f.name) for f in schema.fields])
+    return parsed.select(*keep, F.when(ok, fields).alias(out))
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds.
+
+    Written as an inline of a zero- or one-element array rather than a
+    filter: a filter would be pushed beneath the projections that parse the
+    row and repeat the parse inside the predicate, while a generator keeps
+    the predicate above them, so each row is parsed once.
+    """
+    one = F.array(F.struct(*[F.col(c) for c in df.columns]))
+    return df.select(F.inline(F.when(F.coalesce(condition, F.lit(False)), one).otherwise(F.slice(one, 1, 0))))

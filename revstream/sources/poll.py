@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revstream import functions as RF
 from revstream.schemas import POLL_BODY
-from revstream.sources.json_text import parse_json_object
+from revstream.sources.json_text import with_json_object
 
 RESPONSE_COLS = ("response_id", "language", "polled_at")
 CHANGE_KEY = ("language", "title", "timestamp")
@@ -26,9 +26,9 @@ def explode_poll_responses(responses: DataFrame) -> DataFrame:
     Other statuses, unparseable or cut-short bodies and bodies without the
     array give no rows. Works on streams (posexplode is stateless).
     """
-    body = parse_json_object(F.col("body"), POLL_BODY)
-    return (responses.filter(F.col("status") == 200)
-            .select(*RESPONSE_COLS, F.posexplode(body["query"]["recentchanges"]).alias("position", "c"))
+    ok = responses.filter(F.col("status") == 200)
+    parsed = with_json_object(ok, F.col("body"), POLL_BODY, list(RESPONSE_COLS), out="b")
+    return (parsed.select(*RESPONSE_COLS, F.posexplode(F.col("b.query.recentchanges")).alias("position", "c"))
             .select("response_id", F.col("position").cast("int").alias("position"),
                     "language", "polled_at", "c.*"))
 
