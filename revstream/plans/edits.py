@@ -161,3 +161,7 @@ def store_edits_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_editors(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
                 minutes: float = 1440, limit: int = 20) -> DataFrame:
     return reports.top_editors(_edits(spark, tables_dir), as_of, minutes, limit)
+
+
+def editor_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return rollups.editor_sessions(_edits(spark, tables_dir), gap_minutes)

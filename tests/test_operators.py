@@ -163,3 +163,16 @@ def test_approx_editors_and_quantiles(spark):
     for qq, v in ((0.5, q.p50), (0.95, q.p95), (0.99, q.p99)):
         rank = next(i + 1 for i in range(len(lags)) if i + 1 >= qq * len(lags))
         assert any(abs(i + 1 - rank) <= 0.01 * len(lags) and lags[i] == v for i in range(len(lags)))
+
+
+def test_editor_sessions_do_not_depend_on_slices(spark, small_dir):
+    from revstream.catalog import read_table
+    log = read_table(spark, small_dir, "edit_log")
+    fine = sorted(tuple(r) for r in rollups.editor_sessions(log, 30, slice_minutes=1).collect())
+    coarse = sorted(tuple(r) for r in rollups.editor_sessions(log, 30, slice_minutes=100_000).collect())
+    assert fine == coarse
+    rows = [(1, 0, "A", "enwiki", "en", "u", False, False), (2, 1800, "A", "dewiki", "de", "u", True, False),
+            (3, 3601, "A", "enwiki", "en", "u", False, False), (4, 10, "A", "enwiki", "en", "", False, False)]
+    got = sorted((r.session_start, r.edits, r.wikis, r.bot_edits)
+                 for r in rollups.editor_sessions(edits(spark, rows), 30, slice_minutes=1).collect())
+    assert got == [(T0, 2, 2, 1), (T0 + timedelta(seconds=3601), 1, 1, 0)]
