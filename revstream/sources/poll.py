@@ -19,6 +19,16 @@ CHANGE_KEY = ("language", "title", "timestamp")
 SIGHTING_ORDER = ("polled_at", "response_id", "position")
 
 
+def union_editions(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Combine per-edition response feeds into one, tagging each row with
+    its edition's language."""
+    out = None
+    for language, df in feeds.items():
+        tagged = df.withColumn("language", F.lit(language))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
+
+
 def explode_poll_responses(responses: DataFrame) -> DataFrame:
     """One row per element of ``query.recentchanges`` of each status-200
     response whose body is a JSON object; ``position`` is the 0-based index.

@@ -72,3 +72,10 @@ def store_edits_by_date(edits: DataFrame, path: str, batch_id: int = 0,
 def read_written(spark, path: str) -> DataFrame:
     """Read a table written by ``write_batch`` without its bookkeeping column."""
     return spark.read.parquet(path).drop("batch_id")
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict) -> None:
+    """Append rows to a database table (the JDBC driver must be on the
+    classpath). Not replay-safe by itself: use it from a job whose batch ids
+    the target can deduplicate, or write to Parquet with ``write_batch``."""
+    df.write.jdbc(url=url, table=table, mode="append", properties=properties)

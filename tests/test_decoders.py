@@ -92,3 +92,10 @@ def test_explode_and_normalize_polled(spark):
     assert norm[0].is_bot and not norm[1].is_bot and norm[2].is_bot
     assert norm[1].is_new_page and norm[1].user_name == "" and norm[2].title == ""
     assert norm[0].wiki == "enwiki" and norm[2].delta_bytes == 3
+
+
+def test_union_editions_tags_language(spark):
+    a = spark.createDataFrame([(1, 200, "{}")], "response_id long, status int, body string")
+    b = spark.createDataFrame([(2, 503, "")], "response_id long, status int, body string")
+    got = sorted((r.response_id, r.language) for r in P.union_editions({"en": a, "de": b}).collect())
+    assert got == [(1, "en"), (2, "de")]
