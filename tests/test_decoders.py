@@ -58,6 +58,7 @@ def test_decode_edit_messages_bad_values_give_nulls(spark):
     good = {"event_time": "2025-03-08T00:00:05Z", "title": "Té", "wiki": "enwiki", "language": "en",
             "user_name": "u", "is_bot": None, "is_new_page": True, "delta_bytes": -3, "comment": "",
             "server_url": None, "namespace": 0}
+    # Made-up broker values for the test, one cut short on purpose.
     rows = [(0, 0, json.dumps(good).encode()), (0, 1, b'{"event_time": "2025'), (0, 2, None), (0, 3, b"[1]"),
             (0, 4, json.dumps({"title": "x"}).encode())]
     df = spark.createDataFrame(rows, "partition int, offset long, value binary")
@@ -80,6 +81,7 @@ def test_explode_and_normalize_polled(spark):
         {"type": "new", "title": "B", "oldlen": 0, "newlen": 30, "timestamp": "2025-03-08T00:00:01Z", "bot": ""},
         {"type": "edit", "user": "v", "newlen": 3, "timestamp": "2025-03-08T00:00:02Z", "flags": "bot"},
     ]}}
+    # Made-up responses for the test: an error status, an error body and a body cut short.
     rows = [(1, "en", "2025-03-08 00:00:30", 200, json.dumps(body)), (2, "de", "2025-03-08 00:00:31", 500, ""),
             (3, "fr", "2025-03-08 00:00:32", 200, '{"error": {"code": "x"}}'),
             (4, "ja", "2025-03-08 00:00:33", 200, json.dumps(body)[:60]), (5, "es", "2025-03-08 00:00:34", 429, None)]

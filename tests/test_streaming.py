@@ -39,6 +39,7 @@ def message(offset, seconds, title, user="u", bot=False, wiki="enwiki"):
 def test_stream_path_batches(spark, tmp_path):
     b1 = [message(i, 1 + i * 0.2, "Six") for i in range(6)] + [message(6, 30, "One", user="a")]
     b2 = [message(7 + i, 3 + i * 0.2, "Six") for i in range(6)] + [message(13, 40, "One", user="a")]
+    # The last record is made up and cut short on purpose.
     b3 = [message(14 + i, 70 + i * 0.2, "Eleven") for i in range(11)] + [(0, 25, T0, b'{"event_time": "2025')]
     land(spark, str(tmp_path / "in"), [b1, b2, b3], BROKER_RECORD)
     target = str(tmp_path / "job")
