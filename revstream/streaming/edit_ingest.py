@@ -71,14 +71,30 @@ def store_batch_rollups(spark: SparkSession, batch: DataFrame, target: str, batc
     refresh_minutes(spark, batch, target, order)
 
 
+def touched_range(touched: DataFrame, minute_col: str = "_minute"):
+    """Dates, first and last minute of a batch's touched minutes, in one pass."""
+    row = touched.agg(F.collect_set(RF.utc_date(minute_col)), F.min(minute_col), F.max(minute_col)).collect()[0]
+    return list(row[0] or []), row[1], row[2]
+
+
+def stored_in_range(spark: SparkSession, path: str, dates, first, last) -> DataFrame:
+    """Stored edits of the touched dates and time range: the date filter
+    prunes partitions, the time range skips files and row groups by their
+    statistics, since each batch's files cover a narrow span."""
+    end = F.lit(last) + F.make_dt_interval(mins=F.lit(1))
+    return (spark.read.parquet(path).filter(F.col("event_date").isin(dates))
+            .filter((F.col("event_time") >= F.lit(first)) & (F.col("event_time") < end)))
+
+
 def refresh_minutes(spark: SparkSession, batch: DataFrame, target: str, order: Sequence[str]) -> None:
     """Recompute the minutes the batch touched from all stored edits."""
-    touched = batch.select(RF.minute_floor("event_time").alias("_minute"),
-                           RF.utc_date("event_time").alias("event_date")).distinct()
-    dates = [r[0] for r in touched.select("event_date").distinct().collect()]
-    stored = (spark.read.parquet(f"{target}/{EDITS}").filter(F.col("event_date").isin(dates))
+    touched = batch.select(RF.minute_floor("event_time").alias("_minute")).distinct()
+    dates, first, last = touched_range(touched)
+    if first is None:
+        return
+    stored = (stored_in_range(spark, f"{target}/{EDITS}", dates, first, last)
               .withColumn("_minute", RF.minute_floor("event_time"))
-              .join(touched.select("_minute"), "_minute", "left_semi"))
+              .join(touched, "_minute", "left_semi"))
     stats = rollups.minute_stats(stored, order).select(*MINUTE_STATS_COLS)
     replace_by_key(spark, f"{target}/{MINUTE_STATS}", stats, ["window_start"], "window_start")
 

@@ -25,6 +25,7 @@ from revstream.schemas import ARTICLE_COUNT_COLS, MINUTE_STATS_COLS, SPIKE_ALERT
 from revstream.schemas import SPIKE_ALERTS as SPIKE_ALERTS_SCHEMA
 from revstream.sources import poll as P
 from revstream.sources.sinks import write_batch
+from revstream.streaming.edit_ingest import stored_in_range, touched_range
 from revstream.streaming.tables import read_batches, replace_by_key
 
 EDITS, ARTICLE_COUNTS, SPIKE_ALERTS, MINUTE_STATS = "edits", "article_counts", "spike_alerts", "minute_stats"
@@ -75,10 +76,10 @@ def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, bat
             return
         kept = store_kept_edits(fresh, target, batch_id)
 
-        touched = kept.select(RF.minute_floor("event_time").alias("window_start"), "title", "wiki",
-                              RF.utc_date("event_time").alias("event_date")).distinct().persist()
-        dates = [r[0] for r in touched.select("event_date").distinct().collect()]
-        stored = (spark.read.parquet(f"{target}/{EDITS}").filter(F.col("event_date").isin(dates))
+        touched = kept.select(RF.minute_floor("event_time").alias("window_start"), "title", "wiki") \
+            .distinct().persist()
+        dates, first, last = touched_range(touched, "window_start")
+        stored = (stored_in_range(spark, f"{target}/{EDITS}", dates, first, last)
                   .filter(F.col("batch_id") <= batch_id)
                   .withColumn("window_start", RF.minute_floor("event_time")))
         in_minutes = stored.join(touched.select("window_start").distinct(), "window_start", "left_semi")
