@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revstream import functions as RF
 from revstream.functions import floor_time as floor_time_col
+from revstream.operators.running import running_total
 
 # The stream path's batches are 10-second triggers; in batch they are
 # 10-second buckets of event time.
@@ -151,3 +152,30 @@ def editor_sessions(edits: DataFrame, gap_minutes: int = 30, slice_minutes: int
                  F.size(F.array_distinct(F.flatten(F.collect_list("_wikis")))).cast("long").alias("wikis"),
                  F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("net_bytes"))
             .drop("_chain"))
+
+
+def edit_rate_trend(edits: DataFrame, window_minutes: int = 15) -> DataFrame:
+    """Edits per UTC minute over the whole span, empty minutes as 0, with
+    the trailing average over the last ``window_minutes`` minutes (this one
+    included; minutes before the first edit count 0).
+
+    The minute grid is a distributed range; the average is a difference of
+    cumulative counts, C(m) - C(m - window), where C is a chunked running
+    total and C(m - window) an equi-join on the shifted minute, so no task
+    holds the whole series.
+    """
+    per_minute = (edits.groupBy(RF.epoch_minute("event_time").alias("m"))
+                  .agg(F.count(F.lit(1)).alias("edits")))
+    lo, hi = per_minute.agg(F.min("m"), F.max("m")).collect()[0]
+    spark = edits.sparkSession
+    if lo is None:
+        return spark.createDataFrame([], "window_start timestamp, edits long, trailing_avg double")
+    grid = spark.range(lo, hi + 1).withColumnRenamed("id", "m")
+    filled = (grid.join(per_minute, "m", "left")
+              .withColumn("edits", F.coalesce("edits", F.lit(0)).cast("long")))
+    cumulative = running_total(filled, ["m"], F.floor(F.col("m") / F.lit(1440)), "edits", "_c")
+    shifted = cumulative.select((F.col("m") + window_minutes).alias("m"), F.col("_c").alias("_c_before"))
+    trend = (cumulative.join(shifted, "m", "left")
+             .withColumn("trailing_avg", (F.col("_c") - F.coalesce("_c_before", F.lit(0))).cast("double")
+                         / F.lit(float(window_minutes))))
+    return trend.select(F.timestamp_seconds(F.col("m") * 60).alias("window_start"), "edits", "trailing_avg")

@@ -165,3 +165,7 @@ def top_editors(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_
 
 def editor_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     return rollups.editor_sessions(_edits(spark, tables_dir), gap_minutes)
+
+
+def edit_rate_trend(spark: SparkSession, tables_dir: str, window_minutes: int = 15) -> DataFrame:
+    return rollups.edit_rate_trend(_edits(spark, tables_dir), window_minutes)

@@ -79,3 +79,26 @@ def merge_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = read_table(spark, tables_dir, "spike_alerts").select(*SPIKE_ALERT_COLS)
     return merge.merge_ignore(current, polled_spike_alerts(spark, tables_dir),
                               ["detected_at", "title", "wiki"])
+
+
+def poll_edition_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per polled edition: responses, those with status 200, error statuses,
+    200 responses that carried no change, changes reported, and the share of
+    reported changes already seen in an earlier response."""
+    responses = _responses(spark, tables_dir)
+    exploded = P.explode_poll_responses(responses)
+    reported = exploded.groupBy("response_id").agg(F.count(F.lit(1)).alias("changes"))
+    kept = P.dedupe_changes(exploded.select("response_id", "position", "polled_at", *P.CHANGE_KEY)) \
+        .groupBy("response_id").agg(F.count(F.lit(1)).alias("first_seen"))
+    per_response = (responses.select("response_id", "language", "status")
+                    .join(reported, "response_id", "left").join(kept, "response_id", "left")
+                    .fillna(0, ["changes", "first_seen"]))
+    return (per_response.groupBy("language")
+            .agg(F.count(F.lit(1)).alias("responses"),
+                 F.count_if(F.col("status") == 200).alias("ok_responses"),
+                 F.count_if(F.col("status") != 200).alias("error_responses"),
+                 F.count_if((F.col("status") == 200) & (F.col("changes") == 0)).alias("empty_responses"),
+                 F.sum("changes").cast("long").alias("changes"),
+                 F.sum("first_seen").cast("long").alias("first_seen"))
+            .withColumn("repeat_share", F.try_divide((F.col("changes") - F.col("first_seen")).cast("double"),
+                                                     F.col("changes").cast("double"))))

@@ -126,7 +126,10 @@ def start_edit_ingest(edits: DataFrame, target: str, ids: Sequence[str], order:
     ``trigger`` defaults to a 10-second processing-time trigger.
     """
     process = writer or edit_batch_writer(target, ids, order, extra)
-    return (edits.writeStream.foreachBatch(process)
+    # Accepted edits per batch appear in the query progress (observedMetrics).
+    observed = edits.observe("ingest_counts", F.count(F.lit(1)).alias("accepted"),
+                             F.count_if(F.col("is_bot")).alias("bot_edits"))
+    return (observed.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint or f"{target}/_checkpoint")
             .trigger(**(trigger or {"processingTime": "10 seconds"}))
             .start())

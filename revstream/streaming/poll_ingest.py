@@ -116,7 +116,10 @@ def start_poll_ingest(responses: DataFrame, target: str, delay: timedelta = DEFA
                       trigger: dict | None = None, checkpoint: str | None = None,
                       writer=None) -> StreamingQuery:
     """Start the job over a streaming DataFrame of landed responses."""
-    changes = P.explode_poll_responses(responses)
+    # Reported changes per batch appear in the query progress (observedMetrics).
+    changes = P.explode_poll_responses(responses).observe(
+        "poll_counts", F.count(F.lit(1)).alias("reported_changes"),
+        F.count_if(F.col("position") == 0).alias("responses_with_changes"))
     return (changes.writeStream.foreachBatch(writer or poll_batch_writer(target, delay))
             .option("checkpointLocation", checkpoint or f"{target}/_checkpoint")
             .trigger(**(trigger or {"processingTime": "10 seconds"}))
