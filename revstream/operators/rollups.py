@@ -6,12 +6,12 @@ shuffle and a hot article or minute costs one partial row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revstream import functions as RF
-from revstream.functions import floor_time as floor_time_col
 from revstream.operators.running import running_total
+from revstream.operators.sessions import chained_sessions
 
 # The stream path's batches are 10-second triggers; in batch they are
 # 10-second buckets of event time.
@@ -122,36 +122,17 @@ def family_breakdown(edits: DataFrame, sites: DataFrame) -> DataFrame:
 
 def editor_sessions(edits: DataFrame, gap_minutes: int = 30, slice_minutes: int = 60) -> DataFrame:
     """Each named editor's edits grouped into sessions: an edit at most
-    ``gap_minutes`` after the previous one continues the session.
-
-    Two levels, so that an editor holding a large share of all edits is
-    never one task: sessions are first formed within (editor, time slice of
-    ``slice_minutes``) with Spark's session windows; then the slice-local
-    sessions, one row each, are chained across slice boundaries by a window
-    over each editor's sessions ordered by start, where a session continues
-    the previous chain when it starts at most ``gap_minutes`` after the
-    latest end so far.
-    """
-    gap = f"{gap_minutes} minutes"
+    ``gap_minutes`` after the previous one continues the session. Built by
+    ``sessions.chained_sessions``, so a prolific editor is spread over time
+    slices rather than sent whole to one task."""
     named = edits.filter(F.col("user_name").isNotNull() & (F.col("user_name") != ""))
-    local = (named.groupBy("user_name", floor_time_col("event_time", slice_minutes * 60).alias("_slice"),
-                           F.session_window("event_time", gap).alias("_s"))
-             .agg(F.min("event_time").alias("_start"), F.max("event_time").alias("_end"),
-                  F.count(F.lit(1)).alias("_n"), F.count_if(F.col("is_bot")).alias("_bots"),
-                  F.collect_set("wiki").alias("_wikis"),
-                  F.sum(F.col("delta_bytes").cast("long")).alias("_bytes")))
-    by_start = Window.partitionBy("user_name").orderBy("_start")
-    latest = F.max("_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    chained = local.withColumn(
-        "_new", F.when(latest.isNull() | (F.col("_start") > latest + F.expr(f"INTERVAL {gap_minutes} MINUTES")), 1)
-        .otherwise(0))
-    numbered = chained.withColumn("_chain", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy("user_name", "_chain")
-            .agg(F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
-                 F.sum("_n").cast("long").alias("edits"), F.sum("_bots").cast("long").alias("bot_edits"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("_wikis")))).cast("long").alias("wikis"),
-                 F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("net_bytes"))
-            .drop("_chain"))
+    local = [F.count(F.lit(1)).alias("_n"), F.count_if(F.col("is_bot")).alias("_bots"),
+             F.collect_set("wiki").alias("_wikis"), F.sum(F.col("delta_bytes").cast("long")).alias("_bytes")]
+    merged = [F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+              F.sum("_n").cast("long").alias("edits"), F.sum("_bots").cast("long").alias("bot_edits"),
+              F.size(F.array_distinct(F.flatten(F.collect_list("_wikis")))).cast("long").alias("wikis"),
+              F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("net_bytes")]
+    return chained_sessions(named, ["user_name"], "event_time", gap_minutes, local, merged, slice_minutes)
 
 
 def edit_rate_trend(edits: DataFrame, window_minutes: int = 15) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revstream import functions as RF
 from revstream.operators.running import running_total
+from revstream.operators.sessions import chained_sessions
 from revstream.operators.rollups import ARTICLE, BATCH_SECONDS, MINUTE_SPIKE_AT, batch_article_counts
 
 # Width of the order-value ranges a running count is split into, so that one
@@ -137,18 +138,14 @@ def polled_spike_alerts(kept: DataFrame, spike_at: int = MINUTE_SPIKE_AT,
                     F.col("f.response_id").alias("response_id")))
 
 
-def spike_episodes(alerts: DataFrame, gap_minutes: int = 10) -> DataFrame:
+def spike_episodes(alerts: DataFrame, gap_minutes: int = 10, slice_minutes: int = 24 * 60) -> DataFrame:
     """Active alerts of an article grouped into episodes: a new episode
-    starts when more than ``gap_minutes`` passed since the previous alert."""
-    active = alerts.filter("is_active").select(*ARTICLE, "detected_at", "edits_in_window")
-    order = Window.partitionBy(*ARTICLE).orderBy("detected_at")
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    prev = F.lag("detected_at").over(order)
-    starts = active.withColumn(
-        "_start", F.when(prev.isNull() | (F.col("detected_at") - prev > gap), 1).otherwise(0))
-    episodes = starts.withColumn(
-        "_episode", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (episodes.groupBy(*ARTICLE, "_episode")
-            .agg(F.min("detected_at").alias("started_at"), F.max("detected_at").alias("ended_at"),
-                 F.count(F.lit(1)).alias("alerts"), F.max("edits_in_window").alias("peak_edits"))
-            .drop("_episode"))
+    starts when more than ``gap_minutes`` passed since the previous alert
+    (exactly the gap continues it). Built by ``sessions.chained_sessions``
+    over day slices, so an article that alerts all the time is spread over
+    its days."""
+    active = alerts.filter("is_active")
+    local = [F.count(F.lit(1)).alias("_n"), F.max("edits_in_window").alias("_peak")]
+    merged = [F.min("_start").alias("started_at"), F.max("_end").alias("ended_at"),
+              F.sum("_n").cast("long").alias("alerts"), F.max("_peak").alias("peak_edits")]
+    return chained_sessions(active, ARTICLE, "detected_at", gap_minutes, local, merged, slice_minutes)

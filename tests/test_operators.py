@@ -125,9 +125,11 @@ def test_spike_episodes_gap(spark):
     rows += [(T0, "A", "w", 30, None, None, False)]
     df = spark.createDataFrame(rows, "detected_at timestamp, title string, wiki string, edits_in_window long, "
                                      "baseline_avg double, spike_ratio double, is_active boolean")
-    got = sorted((r.started_at, r.ended_at, r.alerts, r.peak_edits) for r in spikes.spike_episodes(df).collect())
-    assert got == [(T0, T0 + timedelta(minutes=10), 2, 15),
-                   (T0 + timedelta(minutes=21), T0 + timedelta(minutes=21), 1, 12)]
+    want = [(T0, T0 + timedelta(minutes=10), 2, 15), (T0 + timedelta(minutes=21), T0 + timedelta(minutes=21), 1, 12)]
+    for slice_minutes in (1, 7, 24 * 60):
+        got = sorted((r.started_at, r.ended_at, r.alerts, r.peak_edits)
+                     for r in spikes.spike_episodes(df, 10, slice_minutes).collect())
+        assert got == want
 
 
 def test_approx_top_articles_bounds(spark):
