@@ -36,16 +36,24 @@ def spike_baseline(minute_counts: DataFrame, lookback: int = 30) -> DataFrame:
     """Per article-minute: the article's average edits per minute over the
     ``lookback`` minutes before (empty minutes count 0) and the ratio to it.
 
-    A range frame over epoch minutes of the article's minute counts: one
-    window partition per article, bounded by the number of minutes it was
-    edited in, not by its number of edits.
+    A range frame over epoch minutes, partitioned by article and day (or by
+    chunks of ``lookback`` minutes when longer): each row also appears as
+    context in the next chunk when it lies within the look-back of that
+    chunk's start, so every frame is complete while a window partition holds
+    at most one chunk of an article's minutes plus the look-back.
     """
-    w = (Window.partitionBy(*ARTICLE).orderBy(RF.epoch_minute("window_start"))
-         .rangeBetween(-lookback, -1))
+    width = max(1440, lookback)
+    m = RF.epoch_minute("window_start")
+    rows = minute_counts.select("window_start", *ARTICLE, "edit_count", m.alias("_m"))
+    own = rows.withColumn("_chunk", F.floor(F.col("_m") / width)).withColumn("_own", F.lit(True))
+    context = (rows.filter(F.pmod(F.col("_m"), F.lit(width)) >= width - lookback)
+               .withColumn("_chunk", F.floor(F.col("_m") / width) + 1).withColumn("_own", F.lit(False)))
+    w = Window.partitionBy(*ARTICLE, "_chunk").orderBy("_m").rangeBetween(-lookback, -1)
     baseline = F.coalesce(F.sum("edit_count").over(w), F.lit(0)).cast("double") / F.lit(float(lookback))
-    return (minute_counts.select("window_start", *ARTICLE, "edit_count")
-            .withColumn("baseline_avg", baseline)
-            .withColumn("spike_ratio", F.try_divide(F.col("edit_count").cast("double"), F.nullif("baseline_avg", F.lit(0.0)))))
+    return (own.unionByName(context).withColumn("baseline_avg", baseline).filter("_own")
+            .select("window_start", *ARTICLE, "edit_count", "baseline_avg")
+            .withColumn("spike_ratio", F.try_divide(F.col("edit_count").cast("double"),
+                                                    F.nullif("baseline_avg", F.lit(0.0)))))
 
 
 def baselined_spike_alerts(edits: DataFrame, lookback_minutes: int = 30,
