@@ -8,7 +8,6 @@ returns one of the tables the job maintains.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revstream.session import new_run_dir
 from revstream.streaming import dedupe, edit_ingest, minute_stats, poll_ingest
