@@ -10,13 +10,18 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Session time zone UTC keeps rendered
 # times and date partitions in UTC; AQE coalesces small shuffles and splits
-# skewed join partitions at run time.
+# skewed join partitions at run time; streaming state lives in RocksDB, off
+# the JVM heap, with changelog checkpoints so each batch uploads only its
+# changes.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
