@@ -96,7 +96,7 @@ def refresh_minutes(spark: SparkSession, batch: DataFrame, target: str, order: S
               .withColumn("_minute", RF.minute_floor("event_time"))
               .join(touched, "_minute", "left_semi"))
     stats = rollups.minute_stats(stored, order).select(*MINUTE_STATS_COLS)
-    replace_by_key(spark, f"{target}/{MINUTE_STATS}", stats, ["window_start"], "window_start")
+    replace_by_key(spark, f"{target}/{MINUTE_STATS}", stats, ["window_start"], "window_start", dates)
 
 
 def edit_batch_writer(target: str, ids: Sequence[str], order: Sequence[str], extra: Sequence[str] = ()):

@@ -85,13 +85,13 @@ def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, bat
         in_minutes = stored.join(touched.select("window_start").distinct(), "window_start", "left_semi")
         replace_by_key(spark, f"{target}/{MINUTE_STATS}",
                        rollups.polled_minute_stats(in_minutes).select(*MINUTE_STATS_COLS),
-                       ["window_start"], "window_start")
+                       ["window_start"], "window_start", dates)
         in_articles = stored.join(touched.select("window_start", "title", "wiki"),
                                   ["window_start", "title", "wiki"], "left_semi")
         counts = (rollups.minute_article_counts(in_articles).withColumn("window_minutes", F.lit(1))
                   .select(*ARTICLE_COUNT_COLS))
         replace_by_key(spark, f"{target}/{ARTICLE_COUNTS}", counts, ["window_start", "title", "wiki"],
-                       "window_start")
+                       "window_start", dates)
 
         prior = (in_articles.filter(F.col("batch_id") < batch_id)
                  .groupBy("window_start", "title", "wiki").agg(F.count(F.lit(1)).alias("prior_count")))

@@ -47,11 +47,14 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def replace_by_key(spark: SparkSession, path: str, new_rows: DataFrame, keys: Sequence[str],
-                   date_of: str) -> None:
+                   date_of: str, dates: Sequence | None = None) -> None:
     """Upsert ``new_rows`` into the table at ``path`` by ``keys``, where
-    ``date_of`` (a timestamp key column) decides the date partition."""
+    ``date_of`` (a timestamp key column) decides the date partition.
+    ``dates``, when the caller knows them, are the UTC dates the rows fall
+    on; otherwise they are computed."""
     rows = new_rows.withColumn(DATE_COL, RF.utc_date(date_of))
-    dates = [r[0] for r in rows.select(DATE_COL).distinct().collect()]
+    if dates is None:
+        dates = [r[0] for r in rows.select(DATE_COL).distinct().collect()]
     if not dates:
         return
     merged = rows
