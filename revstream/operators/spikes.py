@@ -73,15 +73,15 @@ def baselined_spike_alerts(edits: DataFrame, lookback_minutes: int = 30,
         "bucket_start", *ARTICLE, "edit_count", "is_spike", F.unix_seconds("bucket_start").alias("_sec"))
     alerts = counts.filter("is_spike").select("bucket_start", *ARTICLE, "edit_count", "_sec")
     first_blk = F.floor((F.col("_sec") - span) / span).cast("long")
-    probes = alerts.select("bucket_start", *ARTICLE, "_sec",
+    probes = alerts.select("bucket_start", *ARTICLE, "edit_count", "_sec",
                            F.explode(F.array(first_blk, first_blk + 1)).alias("_blk"))
     history = counts.select(*ARTICLE, F.col("_sec").alias("_hsec"), F.col("edit_count").alias("_hn"),
                             F.floor(F.col("_sec") / span).cast("long").alias("_blk"))
-    in_range = (probes.join(history, [*ARTICLE, "_blk"])
-                .filter((F.col("_hsec") >= F.col("_sec") - span) & (F.col("_hsec") < F.col("_sec"))))
-    before = in_range.groupBy("bucket_start", *ARTICLE).agg(F.sum("_hn").alias("_before"))
-    with_base = alerts.join(before, ["bucket_start", *ARTICLE], "left").withColumn(
-        "baseline_avg", F.coalesce("_before", F.lit(0)).cast("double") / F.lit(float(lookback_minutes)))
+    in_range = (F.col("_hsec") >= F.col("_sec") - span) & (F.col("_hsec") < F.col("_sec"))
+    with_base = (probes.join(history, [*ARTICLE, "_blk"], "left")
+                 .groupBy("bucket_start", *ARTICLE, "edit_count")
+                 .agg(F.coalesce(F.sum(F.when(in_range, F.col("_hn"))), F.lit(0)).alias("_before"))
+                 .withColumn("baseline_avg", F.col("_before").cast("double") / F.lit(float(lookback_minutes))))
     return with_base.select(
         (F.col("bucket_start") + F.make_dt_interval(secs=F.lit(seconds))).alias("detected_at"),
         *ARTICLE,
