@@ -43,14 +43,15 @@ def explode_poll_responses(responses: DataFrame) -> DataFrame:
                     "language", "polled_at", "c.*"))
 
 
-def normalize_polled(changes: DataFrame) -> DataFrame:
+def normalize_polled(changes: DataFrame, extra=()) -> DataFrame:
     """Flatten exploded changes to the poll path's 9-field edit record.
 
     event_time is the poll time; title and user '' when absent; the bot mark
-    is 'bot' within ``flags``; comments keep 500 code points.
+    is 'bot' within ``flags``; comments keep 500 code points. ``extra``
+    columns (names or Columns) are carried along.
     """
     return changes.select(
-        "response_id", "position",
+        "response_id", "position", *extra,
         F.col("polled_at").alias("event_time"),
         F.coalesce("title", F.lit("")).alias("title"),
         RF.wiki_of("language").alias("wiki"),

@@ -59,9 +59,7 @@ def new_sightings(spark: SparkSession, changes: DataFrame, target: str, batch_id
 def store_kept_edits(fresh: DataFrame, target: str, batch_id: int) -> DataFrame:
     """Store the batch's new sightings as edits, with their change key;
     returns the kept edits."""
-    kept = P.normalize_polled(fresh).join(
-        fresh.select("response_id", "position", *[F.col(k).alias(c) for k, c in zip(P.CHANGE_KEY, KEY_COLS)]),
-        ["response_id", "position"])
+    kept = P.normalize_polled(fresh, [F.col(k).alias(c) for k, c in zip(P.CHANGE_KEY, KEY_COLS)])
     rows = kept.withColumn("event_date", RF.utc_date("event_time")).withColumn(
         "ingested_at", F.current_timestamp())
     write_batch(rows, f"{target}/{EDITS}", batch_id, ("event_date",))
