@@ -60,7 +60,7 @@ def replace_by_key(spark: SparkSession, path: str, new_rows: DataFrame, keys: Se
     merged = rows
     if _exists(spark, path):
         stored = spark.read.parquet(path).filter(F.col(DATE_COL).isin(dates))
-        kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+        kept = stored.join(rows.select(*keys), list(keys), "left_anti").select(*rows.columns)
         # Materialized first: the partitions read here are the ones replaced.
         merged = kept.unionByName(rows).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
