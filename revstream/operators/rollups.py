@@ -29,15 +29,23 @@ ARTICLE = ("title", "wiki")
 def minute_stats(edits: DataFrame, order=("seq",)) -> DataFrame:
     """Per UTC minute of event_time: totals, bot and human counts, new pages,
     distinct editors (non-null user_name, '' counting) and the language of
-    the first row by ``order``. A null is_bot counts as neither bot nor human."""
-    first_lang = F.min_by("language", F.struct(*order)) if len(order) > 1 else F.min_by("language", order[0])
-    return (edits.groupBy(RF.minute_floor("event_time").alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("total_edits"),
-                 F.count_if(F.col("is_bot")).alias("bot_edits"),
-                 F.count_if(~F.col("is_bot")).alias("human_edits"),
-                 F.count_if(F.col("is_new_page")).alias("new_pages"),
-                 F.count_distinct("user_name").alias("unique_editors"),
-                 first_lang.alias("top_language")))
+    the first row by ``order``. A null is_bot counts as neither bot nor human.
+
+    The counters run as a hash aggregation; picking the first language needs
+    a string buffer, which forces a sort-based aggregation, so it runs apart
+    over three columns and the two one-row-per-minute results are joined.
+    """
+    minute = RF.minute_floor("event_time").alias("window_start")
+    counters = (edits.groupBy(minute)
+                .agg(F.count(F.lit(1)).alias("total_edits"),
+                     F.count_if(F.col("is_bot")).alias("bot_edits"),
+                     F.count_if(~F.col("is_bot")).alias("human_edits"),
+                     F.count_if(F.col("is_new_page")).alias("new_pages"),
+                     F.count_distinct("user_name").alias("unique_editors")))
+    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    first = (edits.select(RF.minute_floor("event_time").alias("window_start"), "language", rank.alias("_rank"))
+             .groupBy("window_start").agg(F.min_by("language", "_rank").alias("top_language")))
+    return counters.join(first, "window_start")
 
 
 def batch_article_counts(edits: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
