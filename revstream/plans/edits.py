@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from revstream import functions as RF
 from revstream.catalog import read_table
-from revstream.operators import approx, quality, reports, rollups, spikes
+from revstream.operators import approx, merge, quality, reports, rollups, spikes
+from revstream.schemas import MINUTE_STATS_COLS
 from revstream.plans import DEFAULT_AS_OF
 from revstream.session import new_run_dir
 from revstream.sources import sinks
@@ -119,19 +120,31 @@ def wiki_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wikis.select("wiki", RF.language_of("wiki").alias("language"))
 
 
-def encode_edit_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sinks.encode_edit_messages(_edits(spark, tables_dir))
+def encode_edit_messages(spark: SparkSession, tables_dir: str, fmt: str = "parquet",
+                         options: dict | None = None) -> DataFrame:
+    """Serialize the stored edits as flat JSON messages and publish them
+    unkeyed, one per edit. With ``fmt="kafka"`` they go to the broker named
+    in ``options`` and the messages are returned as built; any file format
+    writes them under the work folder, with seq as a header column, and the
+    published messages are read back."""
+    messages = sinks.encode_edit_messages(_edits(spark, tables_dir))
+    if fmt == "kafka":
+        sinks.publish_messages(messages, "kafka", options)
+        return messages
+    path = new_run_dir(spark, "encode_edit_messages") + "/messages"
+    sinks.publish_messages(messages, fmt, options, path, headers=("seq",))
+    return spark.read.format(fmt).load(path).select("seq", F.col("value").cast("string").alias("value"))
 
 
 def refresh_touched_minutes(spark: SparkSession, tables_dir: str,
                             since: datetime = DEFAULT_REFRESH_SINCE) -> DataFrame:
     """Minute statistics recomputed for every minute that holds an edit
-    ingested at or after ``since``, from all edits of those minutes.
+    ingested at or after ``since``, from all edits of those minutes; the
+    stored statistics with those minutes replaced are written under the work
+    folder (``refreshed_minute_stats`` builds that table).
 
     The touched minutes are one row per minute; they are joined back to the
-    edits (a semi join AQE broadcasts once it has measured them), and the
-    stored statistics are then rewritten for those minutes only (see
-    ``streaming.tables.replace_minutes``).
+    edits (a semi join AQE broadcasts once it has measured them).
     """
     edits = _edits(spark, tables_dir)
     touched = (edits.filter(F.col("ingested_at") >= F.lit(since))
@@ -145,7 +158,17 @@ def refresh_touched_minutes(spark: SparkSession, tables_dir: str,
                             & (F.col("event_time") < F.lit(last + timedelta(minutes=1))))
     in_touched = (in_range.withColumn("_minute", RF.minute_floor("event_time"))
                   .join(touched, "_minute", "left_semi").drop("_minute"))
-    return rollups.minute_stats(in_touched)
+    fresh = rollups.minute_stats(in_touched).select(*MINUTE_STATS_COLS)
+    path = new_run_dir(spark, "refresh_touched_minutes") + "/minute_stats"
+    refreshed_minute_stats(read_table(spark, tables_dir, "minute_stats"), fresh) \
+        .write.mode("overwrite").parquet(path)
+    return fresh
+
+
+def refreshed_minute_stats(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored minute statistics with every minute in ``fresh`` replaced by
+    its recomputed row (all stored rows of that minute go)."""
+    return merge.merge_replace(stored.select(*MINUTE_STATS_COLS), fresh, ["window_start"])
 
 
 def store_edits_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -178,3 +178,14 @@ def test_editor_sessions_do_not_depend_on_slices(spark, small_dir):
     got = sorted((r.session_start, r.edits, r.wikis, r.bot_edits)
                  for r in rollups.editor_sessions(edits(spark, rows), 30, slice_minutes=1).collect())
     assert got == [(T0, 2, 2, 1), (T0 + timedelta(seconds=3601), 1, 1, 0)]
+
+
+def test_refreshed_minute_stats_replaces_whole_minutes(spark):
+    from revstream.plans.edits import refreshed_minute_stats
+    ddl = ("window_start timestamp, total_edits long, bot_edits long, human_edits long, new_pages long, "
+           "unique_editors long, top_language string")
+    stored = spark.createDataFrame([(T0, 1, 0, 1, 0, 1, "en"), (T0, 2, 1, 1, 0, 2, None),
+                                    (T0 + timedelta(minutes=1), 5, 1, 4, 0, 3, "de")], ddl)
+    fresh = spark.createDataFrame([(T0, 4, 1, 3, 1, 3, "fr")], ddl)
+    got = sorted(tuple(r) for r in refreshed_minute_stats(stored, fresh).collect())
+    assert got == [(T0, 4, 1, 3, 1, 3, "fr"), (T0 + timedelta(minutes=1), 5, 1, 4, 0, 3, "de")]
