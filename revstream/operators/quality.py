@@ -11,12 +11,12 @@ from revstream.schemas import EDIT_FIELDS
 
 def dedupe_edit_log(edits: DataFrame) -> DataFrame:
     """Drop re-inserted copies: rows equal on the 11 edit fields (nulls
-    equal) keep only the row with the lowest seq. The min over a struct
-    aggregates partially, so a much-copied edit costs one row per map task."""
-    first = F.min(F.struct("seq", "ingested_at"))
-    return (edits.groupBy(*EDIT_FIELDS).agg(first.alias("f"))
-            .select(F.col("f.seq").alias("seq"), "event_time", F.col("f.ingested_at").alias("ingested_at"),
-                    *[c for c in EDIT_FIELDS if c != "event_time"]))
+    equal) keep only the row with the lowest seq. The buffers are fixed-width
+    (a min and a min_by over seq), so this is a hash aggregation that
+    combines partially: a much-copied edit costs one row per map task."""
+    return (edits.groupBy(*EDIT_FIELDS)
+            .agg(F.min("seq").alias("seq"), F.min_by("ingested_at", "seq").alias("ingested_at"))
+            .select("seq", "event_time", "ingested_at", *[c for c in EDIT_FIELDS if c != "event_time"]))
 
 
 def reconcile_minute_stats(stats: DataFrame, edits: DataFrame) -> DataFrame:
