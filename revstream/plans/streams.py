@@ -27,12 +27,14 @@ def _stream(spark, tables_dir, name, schema):
     return read_landed(spark, tables_dir, schema, name_glob=f"{name}.parquet")
 
 
-def run_message_ingest(spark: SparkSession, tables_dir: str) -> str:
+def run_message_ingest(spark: SparkSession, tables_dir: str, baseline_minutes: int | None = None,
+                       files_per_batch: int | None = None) -> str:
     """Run the stream-path job over ``edit_messages``; returns its folder."""
     target = new_run_dir(spark, "stream_edit_ingest")
-    records = _stream(spark, tables_dir, "edit_messages", BROKER_RECORD)
+    records = read_landed(spark, tables_dir, BROKER_RECORD, name_glob="edit_messages.parquet",
+                          files_per_batch=files_per_batch)
     q = edit_ingest.start_edit_ingest(edit_ingest.valid_message_edits(records), target, BROKER_IDS,
-                                      BROKER_ORDER, trigger=UNTIL_DONE)
+                                      BROKER_ORDER, trigger=UNTIL_DONE, baseline_minutes=baseline_minutes)
     q.awaitTermination()
     return target
 
@@ -55,6 +57,13 @@ def stream_batch_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
     return edit_ingest.read_stored(spark, target, edit_ingest.SPIKE_ALERTS)
 
 
+def stream_baselined_alerts(spark: SparkSession, tables_dir: str, baseline_minutes: int = 30) -> DataFrame:
+    """Stream-path alerts carrying the article's baseline over the
+    ``baseline_minutes`` before its first edit in the batch, and the ratio."""
+    target = run_message_ingest(spark, tables_dir, baseline_minutes)
+    return edit_ingest.read_stored(spark, target, edit_ingest.SPIKE_ALERTS)
+
+
 def change_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw feed lines straight to stored edits, with the rollups kept."""
     target = new_run_dir(spark, "change_feed_ingest")

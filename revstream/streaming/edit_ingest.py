@@ -13,6 +13,7 @@ it was; the checkpoint makes a restart resume where the last run stopped.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def store_batch_edits(batch: DataFrame, target: str, batch_id: int, ids: Sequenc
 
 
 def store_batch_rollups(spark: SparkSession, batch: DataFrame, target: str, batch_id: int,
-                        order: Sequence[str]) -> None:
+                        order: Sequence[str], baseline_minutes: int | None = None) -> None:
     counts = (batch.groupBy(*rollups.ARTICLE)
               .agg(F.min("event_time").alias("window_start"), F.count(F.lit(1)).alias("edit_count"))
               .select("window_start", F.lit(rollups.BATCH_WINDOW_LABEL).alias("window_minutes"),
@@ -61,16 +62,54 @@ def store_batch_rollups(spark: SparkSession, batch: DataFrame, target: str, batc
                       (F.col("edit_count") > rollups.BATCH_SPIKE_ABOVE).alias("is_spike")))
     counts = counts.persist()
     write_batch(counts, f"{target}/{ARTICLE_COUNTS}", batch_id)
-    alerts = counts.filter("is_spike").select(
+    flagged = counts.filter("is_spike")
+    if baseline_minutes:
+        flagged = with_stored_baseline(spark, flagged, target, baseline_minutes)
+    else:
+        flagged = (flagged.withColumn("baseline_avg", F.lit(None).cast("double"))
+                   .withColumn("spike_ratio", F.lit(None).cast("double")))
+    alerts = flagged.select(
         F.current_timestamp().alias("detected_at"), *rollups.ARTICLE,
-        F.col("edit_count").alias("edits_in_window"),
-        F.lit(None).cast("double").alias("baseline_avg"), F.lit(None).cast("double").alias("spike_ratio"),
+        F.col("edit_count").alias("edits_in_window"), "baseline_avg", "spike_ratio",
         F.lit(True).alias("is_active"))
     write_batch(alerts, f"{target}/{SPIKE_ALERTS}", batch_id)
     counts.unpersist()
     refresh_minutes(spark, batch, target, order)
 
 
+def with_stored_baseline(spark: SparkSession, flagged: DataFrame, target: str, minutes: int) -> DataFrame:
+    """Add baseline_avg (the article's stored edits in the ``minutes`` before
+    its first edit in this batch, divided by ``minutes``) and spike_ratio
+    (the batch count over it, null when 0) to flagged article counts.
+
+    Only flagged articles are looked up, in the stored edits of the dates and
+    time range the look-back covers; edits of this batch start at or after
+    the window, and later batches are not stored yet when a batch is
+    replayed, so the result does not change on replay.
+    """
+    span = F.make_dt_interval(mins=F.lit(minutes))
+    keys = flagged.select(*rollups.ARTICLE, "window_start").persist()
+    bounds = keys.agg(F.min("window_start"), F.max("window_start")).collect()[0]
+    if bounds[0] is None:
+        keys.unpersist()
+        return flagged.withColumn("baseline_avg", F.lit(None).cast("double")).withColumn(
+            "spike_ratio", F.lit(None).cast("double"))
+    lo = bounds[0] - timedelta(minutes=minutes)
+    dates = [lo.date() + timedelta(days=i) for i in range((bounds[1].date() - lo.date()).days + 1)]
+    stored = (spark.read.parquet(f"{target}/{EDITS}").filter(F.col("event_date").isin(dates))
+              .filter((F.col("event_time") >= F.lit(lo)) & (F.col("event_time") < F.lit(bounds[1])))
+              .select(*rollups.ARTICLE, F.col("event_time").alias("_t")))
+    before = (keys.join(stored, list(rollups.ARTICLE))
+              .filter((F.col("_t") >= F.col("window_start") - span) & (F.col("_t") < F.col("window_start")))
+              .groupBy(*rollups.ARTICLE).agg(F.count(F.lit(1)).alias("_before")))
+    base = F.coalesce(F.col("_before"), F.lit(0)).cast("double") / F.lit(float(minutes))
+    out = (flagged.join(before, list(rollups.ARTICLE), "left").withColumn("baseline_avg", base)
+           .withColumn("spike_ratio", F.try_divide(F.col("edit_count").cast("double"),
+                                                   F.nullif("baseline_avg", F.lit(0.0))))
+           .drop("_before"))
+    return out
+
+
 def touched_range(touched: DataFrame, minute_col: str = "_minute"):
     """Dates, first and last minute of a batch's touched minutes, in one pass."""
     row = touched.agg(F.collect_set(RF.utc_date(minute_col)), F.min(minute_col), F.max(minute_col)).collect()[0]
@@ -99,9 +138,12 @@ def refresh_minutes(spark: SparkSession, batch: DataFrame, target: str, order: S
     replace_by_key(spark, f"{target}/{MINUTE_STATS}", stats, ["window_start"], "window_start", dates)
 
 
-def edit_batch_writer(target: str, ids: Sequence[str], order: Sequence[str], extra: Sequence[str] = ()):
+def edit_batch_writer(target: str, ids: Sequence[str], order: Sequence[str], extra: Sequence[str] = (),
+                      baseline_minutes: int | None = None):
     """The foreachBatch function of the stream-path job. Order columns that
-    are not ids are stored with the edits too."""
+    are not ids are stored with the edits too. With ``baseline_minutes``,
+    alerts carry the article's baseline over that look-back and the ratio to
+    it; without, both are null."""
     extra = [*extra, *[c for c in order if c not in ids and c not in extra]]
     def process(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
@@ -110,7 +152,7 @@ def edit_batch_writer(target: str, ids: Sequence[str], order: Sequence[str], ext
             if batch.isEmpty():
                 return
             store_batch_edits(batch, target, batch_id, ids, extra)
-            store_batch_rollups(spark, batch, target, batch_id, order)
+            store_batch_rollups(spark, batch, target, batch_id, order, baseline_minutes)
         finally:
             batch.unpersist()
     return process
@@ -118,14 +160,15 @@ def edit_batch_writer(target: str, ids: Sequence[str], order: Sequence[str], ext
 
 def start_edit_ingest(edits: DataFrame, target: str, ids: Sequence[str], order: Sequence[str],
                       extra: Sequence[str] = (), trigger: dict | None = None,
-                      checkpoint: str | None = None, writer=None) -> StreamingQuery:
+                      checkpoint: str | None = None, writer=None,
+                      baseline_minutes: int | None = None) -> StreamingQuery:
     """Start the job over a streaming DataFrame of valid edits.
 
     ``ids`` identify a record (broker partition and offset, or line id);
     ``order`` is arrival order, which picks a minute's first language.
     ``trigger`` defaults to a 10-second processing-time trigger.
     """
-    process = writer or edit_batch_writer(target, ids, order, extra)
+    process = writer or edit_batch_writer(target, ids, order, extra, baseline_minutes)
     # Accepted edits per batch appear in the query progress (observedMetrics).
     observed = edits.observe("ingest_counts", F.count(F.lit(1)).alias("accepted"),
                              F.count_if(F.col("is_bot")).alias("bot_edits"))

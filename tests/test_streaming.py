@@ -115,3 +115,17 @@ def test_poll_path_keeps_first_sighting_across_batches(spark, tmp_path):
     stats = read_keyed(spark, f"{target}/minute_stats").collect()
     assert [(r.total_edits, r.unique_editors) for r in stats] == [(8, 8)]
     assert stored.filter(F.col("event_time") != F.col("event_time")).count() == 0
+
+
+def test_stream_alerts_with_stored_baseline(spark, tmp_path):
+    # 10 earlier edits (no spike) in the half hour before the burst, then 11 in one batch.
+    b1 = [message(i, 600 + i * 60, "Burst") for i in range(10)]
+    b2 = [message(100 + i, 2400 + i, "Burst") for i in range(11)] + [message(200, 2405, "Calm")]
+    land(spark, str(tmp_path / "in"), [b1, b2], BROKER_RECORD)
+    target = str(tmp_path / "job")
+    records = read_landed(spark, str(tmp_path / "in"), BROKER_RECORD, files_per_batch=1)
+    edit_ingest.start_edit_ingest(edit_ingest.valid_message_edits(records), target, IDS, ORDER,
+                                  trigger=ONCE, baseline_minutes=30).awaitTermination()
+    alerts = edit_ingest.read_stored(spark, target, "spike_alerts").collect()
+    assert [(a.title, a.edits_in_window, a.baseline_avg, a.spike_ratio) for a in alerts] == \
+        [("Burst", 11, 10 / 30, 33.0)]
