@@ -137,13 +137,12 @@ def polled_spike_alerts(kept: DataFrame, spike_at: int = MINUTE_SPIKE_AT,
                .withColumn("before", F.col("before") + F.coalesce("prior_count", F.lit(0))))
     alerts = (ran.filter(F.col("before") + F.col("k") >= spike_at)
               .withColumn("edits_in_window", F.greatest(F.col("before") + 1, F.lit(spike_at)).cast("long")))
-    first = F.min(F.struct("response_id", "edits_in_window"))
     return (alerts.groupBy(F.col("event_time").alias("detected_at"), *ARTICLE)
-            .agg(first.alias("f"))
-            .select("detected_at", *ARTICLE, F.col("f.edits_in_window").alias("edits_in_window"),
+            .agg(F.min("response_id").alias("response_id"),
+                 F.min_by("edits_in_window", "response_id").alias("edits_in_window"))
+            .select("detected_at", *ARTICLE, "edits_in_window",
                     F.lit(None).cast("double").alias("baseline_avg"),
-                    F.lit(1.0).alias("spike_ratio"), F.lit(True).alias("is_active"),
-                    F.col("f.response_id").alias("response_id")))
+                    F.lit(1.0).alias("spike_ratio"), F.lit(True).alias("is_active"), "response_id"))
 
 
 def spike_episodes(alerts: DataFrame, gap_minutes: int = 10, slice_minutes: int = 24 * 60) -> DataFrame:
