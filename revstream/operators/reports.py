@@ -7,7 +7,7 @@ Spark runs as a per-partition top-k and a merge, never a global sort.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,10 +24,24 @@ def cutoff(as_of: datetime, minutes: float) -> Column:
     return F.lit(as_of - timedelta(minutes=minutes)).cast("timestamp")
 
 
+# Date partition columns of stored tables, by the time column they derive from.
+DATE_PARTITIONS = {"event_time": "event_date", "window_start": "part_date"}
+
+
 def trailing(df: DataFrame, time_col: str, as_of: datetime, minutes: float) -> DataFrame:
     """Rows with ``time_col >= as_of - minutes``: inclusive at the cutoff and
-    with no upper bound, so rows stamped after ``as_of`` stay in."""
-    return df.filter(F.col(time_col) >= cutoff(as_of, minutes))
+    with no upper bound, so rows stamped after ``as_of`` stay in.
+
+    When the table is partitioned by the UTC date of ``time_col``, the same
+    cutoff is also stated on the date column, which Catalyst does not derive
+    from the timestamp filter, so whole date partitions are pruned.
+    """
+    kept = df.filter(F.col(time_col) >= cutoff(as_of, minutes))
+    date_col = DATE_PARTITIONS.get(time_col)
+    if date_col in df.columns:
+        start = (as_of - timedelta(minutes=minutes)).astimezone(timezone.utc).date()
+        kept = kept.filter(F.col(date_col) >= F.lit(start))
+    return kept
 
 
 def live_feed(edits: DataFrame, limit: int = 50) -> DataFrame:

@@ -1,6 +1,8 @@
 """Report envelopes and the shape of the physical plans."""
 
 import json
+import os
+import re
 
 import pytest
 
@@ -64,3 +66,19 @@ def test_no_python_in_the_plan(spark, small_dir, report):
 def test_reads_only_needed_columns(spark, small_dir):
     text = plan_text(dashboard.language_breakdown(spark, small_dir))
     assert "ReadSchema: struct<event_time:timestamp,language:string>" in text
+
+
+def test_trailing_prunes_date_partitions(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from revstream.operators import reports
+    from revstream.sources import sinks
+    log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "edit_log.parquet"))
+    path = str(tmp_path / "edits")
+    sinks.store_edits_by_date(log.drop("ingested_at"), path)
+    stored = spark.read.parquet(path)
+    as_of = datetime(2025, 3, 10, tzinfo=timezone.utc)
+    recent = reports.language_breakdown(stored, as_of)
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2025-03-09", plan_text(recent))
+    want = reports.language_breakdown(log, as_of).collect()
+    assert recent.collect() == want
