@@ -9,6 +9,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 CORRUPT = "_corrupt_record"
 
 
+def ends_object(text: Column) -> Column:
+    """The text ends with '}' followed only by whitespace."""
+    return text.rlike(r"\}\s*$")
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object.
 
@@ -16,7 +21,7 @@ def is_json_object(text: Column) -> Column:
     that is not an object; the closing-brace test rejects trailing text.
     """
     return F.coalesce(
-        F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith(F.lit("}")),
+        F.json_object_keys(text).isNotNull() & ends_object(text),
         F.lit(False),
     )
 
@@ -35,7 +40,7 @@ def with_json_object(df: DataFrame, text: Column, schema: StructType, keep, out:
     parsed = df.select(*keep, text.alias("_text"), F.from_json(text, full).alias("_parsed"))
     p = F.col("_parsed")
     ok = (F.when(p.isNull(), F.lit(False))
-          .when(p[CORRUPT].isNull(), F.coalesce(F.rtrim("_text").endswith(F.lit("}")), F.lit(False)))
+          .when(p[CORRUPT].isNull(), F.coalesce(ends_object(F.col("_text")), F.lit(False)))
           .otherwise(is_json_object(F.col("_text"))))
     fields = F.struct(*[p[f.name].alias(f.name) for f in schema.fields])
     return parsed.select(*keep, F.when(ok, fields).alias(out))

@@ -60,18 +60,19 @@ def test_decode_edit_messages_bad_values_give_nulls(spark):
             "server_url": None, "namespace": 0}
     # Made-up broker values for the test, one cut short on purpose.
     rows = [(0, 0, json.dumps(good).encode()), (0, 1, b'{"event_time": "2025'), (0, 2, None), (0, 3, b"[1]"),
-            (0, 4, json.dumps({"title": "x"}).encode())]
+            (0, 4, json.dumps({"title": "x"}).encode()), (0, 5, (json.dumps({"title": "nl"}) + "\n").encode())]
     df = spark.createDataFrame(rows, "partition int, offset long, value binary")
     out = {r.offset: r for r in EM.decode_edit_messages(df).collect()}
     assert out[0].title == "Té" and out[0].is_bot is None and out[0].delta_bytes == -3
     for off in (1, 2, 3):
         assert all(out[off][f] is None for f in ("event_time", "title", "is_bot", "namespace"))
     assert out[4].title == "x" and out[4].event_time is None
+    assert out[5].title == "nl"
     valid = EM.valid_edits(EM.decode_edit_messages(df)).collect()
     assert [r.offset for r in valid] == [0]
     conformed = {r.offset: r for r in EM.conform_edits(EM.parse_edit_times(EM.decode_edit_messages(df))).collect()}
     assert conformed[0].accepted and conformed[0].reason is None and conformed[0].is_bot is False
-    assert [conformed[o].reason for o in (1, 2, 3, 4)] == ["event_time"] * 4
+    assert [conformed[o].reason for o in (1, 2, 3, 4, 5)] == ["event_time"] * 5
 
 
 def test_explode_and_normalize_polled(spark):
