@@ -13,7 +13,6 @@ it was; the checkpoint makes a restart resume where the last run stopped.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,15 +88,16 @@ def with_stored_baseline(spark: SparkSession, flagged: DataFrame, target: str, m
     """
     span = F.make_dt_interval(mins=F.lit(minutes))
     keys = flagged.select(*rollups.ARTICLE, "window_start").persist()
-    bounds = keys.agg(F.min("window_start"), F.max("window_start")).collect()[0]
-    if bounds[0] is None:
+    lo, hi, first_day, last_day = keys.agg(
+        F.min(F.col("window_start") - span), F.max("window_start"),
+        RF.utc_date(F.min(F.col("window_start") - span)), RF.utc_date(F.max("window_start"))).collect()[0]
+    if lo is None:
         keys.unpersist()
         return flagged.withColumn("baseline_avg", F.lit(None).cast("double")).withColumn(
             "spike_ratio", F.lit(None).cast("double"))
-    lo = bounds[0] - timedelta(minutes=minutes)
-    dates = [lo.date() + timedelta(days=i) for i in range((bounds[1].date() - lo.date()).days + 1)]
-    stored = (spark.read.parquet(f"{target}/{EDITS}").filter(F.col("event_date").isin(dates))
-              .filter((F.col("event_time") >= F.lit(lo)) & (F.col("event_time") < F.lit(bounds[1])))
+    stored = (spark.read.parquet(f"{target}/{EDITS}")
+              .filter((F.col("event_date") >= F.lit(first_day)) & (F.col("event_date") <= F.lit(last_day)))
+              .filter((F.col("event_time") >= F.lit(lo)) & (F.col("event_time") < F.lit(hi)))
               .select(*rollups.ARTICLE, F.col("event_time").alias("_t")))
     before = (keys.join(stored, list(rollups.ARTICLE))
               .filter((F.col("_t") >= F.col("window_start") - span) & (F.col("_t") < F.col("window_start")))

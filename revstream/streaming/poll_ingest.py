@@ -49,9 +49,9 @@ def new_sightings(spark: SparkSession, changes: DataFrame, target: str, batch_id
     start = first.agg(F.min("polled_at")).collect()[0][0]
     if start is None:
         return first
-    since = (start - delay)
-    seen = (stored.filter(F.col("event_date") >= F.lit(since.date()))
-            .filter(F.col("event_time") >= F.lit(since)).select(*KEY_COLS))
+    since = F.lit(start - delay)
+    seen = (stored.filter(F.col("event_date") >= RF.utc_date(since))
+            .filter(F.col("event_time") >= since).select(*KEY_COLS))
     cond = [first[k].eqNullSafe(seen[s]) for k, s in zip(P.CHANGE_KEY, KEY_COLS)]
     return first.join(seen, cond, "left_anti")
 
