@@ -87,12 +87,11 @@ def with_stored_baseline(spark: SparkSession, flagged: DataFrame, target: str, m
     replayed, so the result does not change on replay.
     """
     span = F.make_dt_interval(mins=F.lit(minutes))
-    keys = flagged.select(*rollups.ARTICLE, "window_start").persist()
+    keys = flagged.select(*rollups.ARTICLE, "window_start")
     lo, hi, first_day, last_day = keys.agg(
         F.min(F.col("window_start") - span), F.max("window_start"),
         RF.utc_date(F.min(F.col("window_start") - span)), RF.utc_date(F.max("window_start"))).collect()[0]
     if lo is None:
-        keys.unpersist()
         return flagged.withColumn("baseline_avg", F.lit(None).cast("double")).withColumn(
             "spike_ratio", F.lit(None).cast("double"))
     stored = (spark.read.parquet(f"{target}/{EDITS}")

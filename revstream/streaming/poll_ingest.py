@@ -69,6 +69,7 @@ def store_kept_edits(fresh: DataFrame, target: str, batch_id: int) -> DataFrame:
 def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, batch_id: int,
                        delay: timedelta = DEFAULT_DELAY) -> None:
     fresh = new_sightings(spark, changes, target, batch_id, delay).persist()
+    touched = None
     try:
         if fresh.isEmpty():
             return
@@ -99,8 +100,9 @@ def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, bat
             alerts = alerts.join(earlier.select("detected_at", "title", "wiki"),
                                  ["detected_at", "title", "wiki"], "left_anti")
         write_batch(alerts.select(*SPIKE_ALERT_COLS), f"{target}/{SPIKE_ALERTS}", batch_id)
-        touched.unpersist()
     finally:
+        if touched is not None:
+            touched.unpersist()
         fresh.unpersist()
 
 
