@@ -23,17 +23,22 @@ from revstream.streaming.tables import replace_by_key
 def streaming_minute_stats(edits: DataFrame, order: Sequence[str], watermark: str | None = None) -> DataFrame:
     """The running aggregate; emit it in update mode."""
     if watermark:
+        # Grouping by the window itself keeps its event-time metadata, so
+        # records later than the watermark are dropped and state is evicted.
         edits = edits.withWatermark("event_time", watermark)
-        minute = F.window("event_time", "1 minute")["start"]
+        key = F.window("event_time", "1 minute").alias("_w")
     else:
-        minute = RF.minute_floor("event_time")
-    return (edits.groupBy(minute.alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("total_edits"),
-                 F.count_if(F.col("is_bot")).alias("bot_edits"),
-                 F.count_if(~F.col("is_bot")).alias("human_edits"),
-                 F.count_if(F.col("is_new_page")).alias("new_pages"),
-                 F.size(F.collect_set("user_name")).cast("long").alias("unique_editors"),
-                 F.min_by("language", F.struct(*order)).alias("top_language")))
+        key = RF.minute_floor("event_time").alias("window_start")
+    stats = (edits.groupBy(key)
+             .agg(F.count(F.lit(1)).alias("total_edits"),
+                  F.count_if(F.col("is_bot")).alias("bot_edits"),
+                  F.count_if(~F.col("is_bot")).alias("human_edits"),
+                  F.count_if(F.col("is_new_page")).alias("new_pages"),
+                  F.size(F.collect_set("user_name")).cast("long").alias("unique_editors"),
+                  F.min_by("language", F.struct(*order)).alias("top_language")))
+    if watermark:
+        stats = stats.withColumn("window_start", F.col("_w.start")).drop("_w")
+    return stats
 
 
 def start_minute_stats(edits: DataFrame, target: str, order: Sequence[str], watermark: str | None = None,

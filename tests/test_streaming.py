@@ -129,3 +129,20 @@ def test_stream_alerts_with_stored_baseline(spark, tmp_path):
     alerts = edit_ingest.read_stored(spark, target, "spike_alerts").collect()
     assert [(a.title, a.edits_in_window, a.baseline_avg, a.spike_ratio) for a in alerts] == \
         [("Burst", 11, 10 / 30, 33.0)]
+
+
+def test_streaming_minute_stats_with_watermark_drops_too_late_records(spark, tmp_path):
+    b1 = [message(0, 600, "A", user="x"), message(1, 605, "A", user="y")]
+    b2 = [message(2, 1800, "B", user="z")]
+    b3 = [message(4, 1805, "B", user="z")]
+    b4 = [message(3, 610, "A", user="late")]
+    land(spark, str(tmp_path / "in"), [b1, b2, b3, b4], BROKER_RECORD)
+    target = str(tmp_path / "job")
+    records = read_landed(spark, str(tmp_path / "in"), BROKER_RECORD, files_per_batch=1)
+    minute_stats.start_minute_stats(edit_ingest.valid_message_edits(records), target, ORDER,
+                                    watermark="1 minute", trigger=ONCE).awaitTermination()
+    got = {r.window_start: (r.total_edits, r.unique_editors) for r in read_keyed(spark, f"{target}/minute_stats")
+           .collect()}
+    # The record at 00:10:10 arrives after the watermark passed 00:29:00 (late
+    # records are judged against the previous batch's watermark): it is dropped.
+    assert got == {T0 + timedelta(minutes=10): (2, 2), T0 + timedelta(minutes=30): (2, 1)}
