@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Work folders of sessions without spark.checkpoint.dir, by application.
+_PRIVATE_ROOTS: dict[str, str] = {}
+
 
 def build_session(master: str | None = None, app_name: str = "revstream",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -41,39 +44,27 @@ def build_session(master: str | None = None, app_name: str = "revstream",
     return builder.getOrCreate()
 
 
-def _conf_checkpoint_dir(spark: SparkSession) -> str | None:
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    return jdir.get() if jdir.isDefined() else None
-
-
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, stream state and written tables.
+    """The shared folder for checkpoints, stream state and written tables: the
+    session's ``spark.checkpoint.dir``.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a fresh private folder, which is then also set
-    as the session's checkpoint directory.
+    Only a session whose tasks run in the calling process (master ``local`` or
+    ``local[...]``) may leave it unset; it then gets a fresh private folder
+    for its lifetime. On a cluster a missing setting is an error, since no
+    folder of one machine would do.
     """
-    root = _conf_checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="revstream-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and every executor can reach")
+    if context.applicationId not in _PRIVATE_ROOTS:
+        _PRIVATE_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="revstream-")
+        context.setCheckpointDir(_PRIVATE_ROOTS[context.applicationId])
+    return _PRIVATE_ROOTS[context.applicationId]
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the work root for one run of ``job``."""
-    path = f"{work_root(spark)}/revstream/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A path under the work root that no other run uses; whoever writes there creates it."""
+    return f"{work_root(spark)}/revstream/{job}/run-{uuid.uuid4().hex[:12]}"
