@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revstream.catalog import read_table
-from revstream.llm import language_id, near_duplicates as duplicates
+from revstream.llm import language_id, near_duplicates as duplicates, quality_rules
 
 
 def held_out() -> F.Column:
@@ -26,3 +26,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.learn_languages(docs.where(~held_out()).select("text", "lang"))
     found = language_id.with_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality measures and whether the rules keep it."""
+    return quality_rules.quality_report(read_table(spark, tables_dir, "documents"))
