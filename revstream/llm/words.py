@@ -13,16 +13,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 
 _rng = np.random.Generator(np.random.PCG64(20250308))
 _SPACES = np.frombuffer(b" \t\n\v\f\r", np.uint8)
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[_SPACES] = True
 _CODE = _rng.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _CODE[_SPACES] = 0
 _FOLDED_CODE = _CODE.copy()
 _FOLDED_CODE[ord("A"):ord("Z") + 1] = _CODE[ord("a"):ord("z") + 1]
+# Words of letters and digits alone: ASCII punctuation parts them too.
+_BARE_CODE = _FOLDED_CODE.copy()
+_BARE_CODE[[c for c in range(128) if not chr(c).isalnum()]] = 0
 _PLACE = _rng.integers(1, 2**63, 4096, np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -52,13 +53,14 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, bare: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash the words of some texts: (hash of each word, index of each text's
     first word and of the end, first byte of each word, byte after each word).
-    ``fold_case`` treats A-Z as a-z."""
+    A-Z count as a-z. ``bare`` leaves ASCII punctuation and controls out of words."""
     n = len(data)
+    code = _BARE_CODE if bare else _FOLDED_CODE
     space = np.ones(n + 2, bool)
-    space[1:-1] = _IS_SPACE[data]
+    space[1:-1] = (code == 0)[data]
     word = ~space[1:-1]
     bounds = offsets[(offsets > 0) & (offsets < n)]
     before, after = space[:-2].copy(), space[2:].copy()
@@ -70,7 +72,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -
         return np.zeros(0, np.uint64), firsts, starts, ends
     body = data[starts[0]:]
     place = np.arange(len(body)) - np.repeat(starts - starts[0], np.diff(starts, append=n))
-    codes = (_FOLDED_CODE if fold_case else _CODE)[body]
+    codes = code[body]
     codes *= _PLACE[place & 4095]
     return mix(np.add.reduceat(codes, starts - starts[0])), firsts, starts, ends
 
