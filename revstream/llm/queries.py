@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revstream.catalog import read_table
-from revstream.llm import language_id, near_duplicates as duplicates, quality_rules
+from revstream.llm import (byte_bpe, decontamination, html_text, language_id, near_duplicates as duplicates, quality_rules, token_store,
+                           toxicity)
+from revstream.session import new_run_dir
+
+# The id that ends each document of a token store.
+END_ID = 2
 
 
 def held_out() -> F.Column:
@@ -31,3 +38,49 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's quality measures and whether the rules keep it."""
     return quality_rules.quality_report(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages found in documents, exact or edited."""
+    return decontamination.find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents to a token store and describe each as read back.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; by default the environment variable TOKENIZER_DIR names it.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    path = new_run_dir(spark, "token_store")
+    token_store.write_token_store(read_table(spark, tables_dir, "documents"), path, tokenizer_json, END_ID)
+    return token_store.read_token_store(spark, path).select(
+        F.col("id").alias("doc_id"), "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode all documents; digests of the ids and of the decoded bytes.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken``; by default the environment variable TOKENIZER_DIR names it.
+    """
+    rank_file = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode_text("text", rank_file).alias("ids"))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2(byte_bpe.decode_ids("ids", rank_file), 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored page."""
+    pages = read_table(spark, tables_dir, "pages")
+    found = pages.select("page_id", "url", html_text.extract_text("html").alias("text"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from four fifths of the labelled documents."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    labels = labels.where(~held_out()).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(toxicity.FIT_ROWS)
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).withColumn("held_out", held_out()).select("doc_id", "held_out", "score", "predicted")
