@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding from a table of merge ranks.
 
-The merges of one pre-token are driven by a queue over ranks: a hierarchy of
-bitmaps marks the ranks that have candidates, find-first-set gives the lowest,
-and its bucket holds the positions in a linked list of tokens, leftmost first.
-Entries whose tokens have changed since are skipped. A pre-token of n bytes
-takes about n log n steps, so very long ones are no problem.
+The merges are driven by a queue over ranks: a hierarchy of bitmaps marks the
+ranks that have candidates, find-first-set gives the lowest, and its bucket
+holds the positions in a linked list of tokens, leftmost first. Entries whose
+tokens have changed since are skipped. n bytes take about n log n steps, so
+very long pre-tokens are no problem, and many short ones share one queue.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ import heapq
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revstream.llm.token_units import UnitEncoder, encoded_slices, id_lists
+from revstream.llm.token_units import MOST_UNITS, UnitEncoder, encoded_slices, id_lists
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -28,7 +30,7 @@ _BITS = 8  # 256 children a node, three levels: room for 16 million ranks
 
 
 class RankQueue:
-    """Positions by rank; ``pop`` gives the leftmost position of the lowest rank."""
+    """Positions by rank; ``lowest`` finds the lowest rank that has any."""
 
     def __init__(self) -> None:
         self.top = 0
@@ -40,63 +42,102 @@ class RankQueue:
         bucket = self.buckets.get(rank)
         if bucket:
             heapq.heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
+        else:
+            self.fill(rank, [position])
+
+    def fill(self, rank: int, positions: list[int]) -> None:
+        """Give a rank without positions an ascending list of them."""
+        self.buckets[rank] = positions
         leaf, node = rank >> _BITS, rank >> 2 * _BITS
         self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & 255)
         self.middle[node] = self.middle.get(node, 0) | 1 << (leaf & 255)
         self.top |= 1 << node
 
-    def pop(self) -> tuple[int, int] | None:
+    def lowest(self) -> int | None:
         if not self.top:
             return None
         node = _first(self.top)
         leaf = node << _BITS | _first(self.middle[node])
-        rank = leaf << _BITS | _first(self.leaves[leaf])
-        bucket = self.buckets[rank]
-        position = heapq.heappop(bucket)
-        if not bucket:
-            self.leaves[leaf] &= self.leaves[leaf] - 1
-            if not self.leaves[leaf]:
-                self.middle[node] &= self.middle[node] - 1
-                if not self.middle[node]:
-                    self.top &= self.top - 1
-        return rank, position
+        return leaf << _BITS | _first(self.leaves[leaf])
+
+    def remove(self, rank: int) -> None:
+        """Unmark a rank whose bucket has run empty."""
+        leaf, node = rank >> _BITS, rank >> 2 * _BITS
+        self.leaves[leaf] ^= 1 << (rank & 255)
+        if not self.leaves[leaf]:
+            self.middle[node] ^= 1 << (leaf & 255)
+            if not self.middle[node]:
+                self.top ^= 1 << node
 
 
 def _first(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
-def merge_ranks(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one pre-token: always merge the adjacent pair of lowest rank, the leftmost first."""
-    if piece in ranks:
-        return [ranks[piece]]
-    n = len(piece)
-    end = list(range(1, n + 1))  # where the token at a position ends; 0 once it is merged away
-    before = list(range(-1, n))  # where the token in front starts
-    queue = RankQueue()
-    for i in range(n - 1):
-        rank = ranks.get(piece[i:i + 2])
-        if rank is not None:
-            queue.push(rank, i)
-    while (entry := queue.pop()) is not None:
-        rank, i = entry
-        middle = end[i]
-        if not middle or middle == n or ranks.get(piece[i:end[middle]]) != rank:
-            continue  # stale
-        stop = end[i] = end[middle]
-        end[middle] = 0
-        if stop < n:
-            before[stop] = i
-            follows = ranks.get(piece[i:end[stop]])
-            if follows is not None:
-                queue.push(follows, i)
-        if i:
-            leads = ranks.get(piece[before[i]:stop])
-            if leads is not None:
-                queue.push(leads, before[i])
-    return [ranks[piece[i:end[i]]] for i in range(n) if end[i]]
+class Vocabulary:
+    """Ranks by token, and those of one and two bytes as arrays."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.single, self.double = np.full(1 << 8, -1), np.full(1 << 16, -1)
+        for token, rank in ranks.items():
+            if len(token) < 3:
+                (self.single if len(token) == 1 else self.double)[int.from_bytes(token)] = rank
+
+
+def merge_ranks(pieces: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
+    """Ids of each pre-token: always merge its adjacent pair of lowest rank, the leftmost first."""
+    data, rank_of, queue = b"".join(pieces), vocabulary.ranks.get, RankQueue()
+    n, push = len(data), queue.push
+    starts = [0, *accumulate(map(len, pieces))]
+    edge = bytearray(n + 1)  # marks where a pre-token starts, and the end
+    for start in starts:
+        edge[start] = 1
+    values = np.frombuffer(data, np.uint8).astype(np.int64)
+    token = vocabulary.single[values].tolist()  # id of the token that starts here
+    end = list(range(1, n + 1))  # where that token ends
+    before = list(range(-1, n - 1))  # where the token in front starts
+    # Rank of the token merged with the next; -1 if it can't be.
+    pairs = np.append(vocabulary.double[values[:-1] << 8 | values[1:]], -1)[:n]
+    pairs[np.array(starts[1:], np.int64) - 1] = -1
+    order = np.argsort(pairs, kind="stable")
+    order = order[np.searchsorted(pairs[order], 0):]
+    cuts = np.flatnonzero(np.diff(pairs[order], prepend=-1)).tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(order)]):
+        queue.fill(int(pairs[order[a]]), order[a:b].tolist())
+    pair = pairs.tolist()
+    while (rank := queue.lowest()) is not None:
+        bucket, lower = queue.buckets[rank], False
+        while bucket and not lower:
+            i = heapq.heappop(bucket)
+            if pair[i] != rank:
+                continue  # stale
+            middle = end[i]
+            stop = end[i] = end[middle]
+            token[i], pair[i], pair[middle] = rank, -1, -1
+            if not edge[stop]:
+                before[stop] = i
+                if (found := rank_of(data[i:end[stop]])) is not None:
+                    pair[i] = found
+                    lower |= found < rank
+                    push(found, i)
+            if not edge[i]:
+                front = before[i]
+                found = rank_of(data[front:stop])
+                pair[front] = -1 if found is None else found
+                if found is not None:
+                    lower |= found < rank
+                    push(found, front)
+        if not bucket:
+            queue.remove(rank)
+    out = []
+    for start, stop in zip(starts, starts[1:]):
+        ids = []
+        while start < stop:
+            ids.append(token[start])
+            start = end[start]
+        out.append(ids)
+    return out
 
 
 def read_ranks(path: str) -> str:
@@ -106,17 +147,26 @@ def read_ranks(path: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def _ranks(rank_file: str) -> dict[bytes, int]:
-    return {base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_file.splitlines())}
+def _vocabulary(rank_file: str) -> Vocabulary:
+    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_file.splitlines())})
 
 
 @lru_cache(maxsize=2)
 def _encoder(rank_file: str, pattern: str) -> UnitEncoder:
-    ranks, find = _ranks(rank_file), regex.compile(pattern).findall
+    vocabulary, find = _vocabulary(rank_file), regex.compile(pattern).findall
+    known: dict[str, bytes] = {}
 
     def encode_units(units: list[str]) -> list[bytes]:
-        return [array("i", [i for piece in find(unit) for i in merge_ranks(piece.encode(), ranks)]).tobytes()
-                for unit in units]
+        split = [find(unit) for unit in units]
+        if len(known) > MOST_UNITS:
+            known.clear()
+        missing = [piece for piece in set().union(*split) if piece not in known]
+        coded = [piece.encode() for piece in missing]
+        whole = [vocabulary.ranks.get(piece) for piece in coded]
+        merged = iter(merge_ranks([piece for piece, rank in zip(coded, whole) if rank is None], vocabulary))
+        for piece, rank in zip(missing, whole):
+            known[piece] = array("i", next(merged) if rank is None else (rank,)).tobytes()
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
     return UnitEncoder(encode_units)
 
@@ -144,7 +194,7 @@ def decode_ids(ids: str | Column, rank_file: str) -> Column:
     null. An id outside the vocabulary, or null, fails the query."""
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: piece for piece, rank in _ranks(rank_file).items()}.__getitem__
+        token = {rank: piece for piece, rank in _vocabulary(rank_file).ranks.items()}.__getitem__
         for lists in batches:
             yield pa.array([None if row is None else b"".join(map(token, row)) for row in _rows(lists)], pa.binary())
 

@@ -78,25 +78,31 @@ def repeated_words(words: Column) -> Column:
 
 @dataclass(frozen=True)
 class Rule:
-    """``rejects(text)`` is true for a document that the rule turns down; null counts as false."""
+    """``rejects(text, words)`` is true for a document that the rule turns
+    down; ``text`` is never null, ``words`` are its words."""
 
     name: str
-    rejects: Callable[[Column], Column]
+    rejects: Callable[[Column, Column], Column]
 
 
 def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
-TOO_SHORT = Rule("too_short", lambda t: F.size(words_of(t)) < 20)
-REPETITIVE = Rule("repetitive", lambda t: let(words_of(t), lambda w: 100 * repeated_words(w) > 30 * F.size(w)))
-#: Rules on the make-up of a text. Each asks for a clear majority of bad signs, so that prose with a table, a heading or a list passes.
+def _repeats_most_lines(text: Column) -> Column:
+    return let(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
+               lambda lines: 2 * F.size(F.array_distinct(lines)) < F.size(lines))
+
+
+TOO_SHORT = Rule("too_short", lambda text, words: F.size(words) < 20)
+REPETITIVE = Rule("repetitive", lambda text, words: 100 * repeated_words(words) > 30 * F.size(words))
+#: Rules on the make-up of a text. Each asks for many bad signs, so that prose with a table, a heading or a list passes.
 CONTENT_RULES = (
-    Rule("symbols", lambda t: 3 * symbol_count(t) > F.size(words_of(t))),
-    Rule("shouting", lambda t: 2 * _count(t, r"\p{Lu}") > _count(t, r"\p{L}")),
-    Rule("repeated_lines", lambda t: 2 * duplicate_lines(t) > _count(t, r"(?m)^.*[^\x20\x09-\x0D].*$")),
-    Rule("stutter", lambda t: let(words_of(t), lambda w: 3 * F.size(F.filter(w, lambda x, i: x == F.get(w, i - 1))) > F.size(w))),
-    Rule("no_prose", lambda t: 2 * _count(t, r"\p{L}") < F.char_length(F.regexp_replace(t, SPACES, ""))),
+    Rule("symbols", lambda text, words: 3 * _count(text, SYMBOLS) > F.size(words)),
+    Rule("shouting", lambda text, words: 2 * _count(text, r"\p{Lu}{2,}") > F.size(words)),
+    Rule("repeated_lines", lambda text, words: _repeats_most_lines(text)),
+    Rule("stutter", lambda text, words: 3 * F.size(F.filter(words, lambda x, i: x == F.get(words, i - 1))) > F.size(words)),
+    Rule("no_prose", lambda text, words: 5 * _count(text, r"[^\p{L}\s]") > 2 * F.char_length(text)),
 )
 
 
@@ -117,19 +123,25 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text",
     gain = {}
     for rule in rules:
         began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.rejects(F.col("text")))).first()[0]
+        rejected = sample.agg(F.count_if(rejected_by("text", [rule]).isNotNull())).first()[0]
         gain[rule.name] = rejected / (time.perf_counter() - began)
     scratch.drop(sample)
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
-def rejected_by(text: str | Column, rules: Sequence[Rule]) -> Column:
-    """Name of the first rule that rejects the text; null if none does. Later rules aren't evaluated."""
-    text = F.col(text) if isinstance(text, str) else text
-    verdict = F.lit(None).cast("string")
-    for rule in reversed(rules):
-        verdict = F.when(rule.rejects(text), rule.name).otherwise(verdict)
-    return verdict
+def rejected_by(text: str | Column, rules: Sequence[Rule], words: Column | None = None) -> Column:
+    """Name of the first rule that rejects the text (null: an empty one); null
+    if none does. Later rules aren't evaluated. ``words`` saves splitting the
+    text where they are at hand."""
+    text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+
+    def verdict(found: Column) -> Column:
+        chain = F.lit(None).cast("string")
+        for rule in reversed(rules):
+            chain = F.when(rule.rejects(text, found), rule.name).otherwise(chain)
+        return chain
+
+    return let(words_of(text), verdict) if words is None else verdict(words)
 
 
 def passes_rules(docs: DataFrame, rules: Sequence[Rule] | None = None, text_col: str = "text") -> DataFrame:
@@ -138,7 +150,7 @@ def passes_rules(docs: DataFrame, rules: Sequence[Rule] | None = None, text_col:
     A text that is null, empty or blank has no words and is too short.
     """
     ordered = order_rules(docs, rules or (TOO_SHORT, REPETITIVE, *CONTENT_RULES), text_col)
-    return docs.where(rejected_by(F.coalesce(F.col(text_col), F.lit("")), ordered).isNull())
+    return docs.where(rejected_by(text_col, ordered).isNull())
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,10 +166,10 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rules = order_rules(docs, CONTENT_RULES, text_col)
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text")).withColumn("words", words_of(F.col("text")))
     measured = rows.select(
-        F.col(id_col), "text", F.size("words").cast("long").alias("n_words"), word_chars(F.col("words")).alias("word_chars"),
+        F.col(id_col), "text", "words", F.size("words").cast("long").alias("n_words"), word_chars(F.col("words")).alias("word_chars"),
         symbol_count(F.col("text")).alias("n_symbols"), duplicate_lines(F.col("text")).alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"))
     failed = measured.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words"))
-    judged = failed.withColumn("rejected_by", F.when(~F.col("base_failed"), rejected_by("text", rules)))
+    judged = failed.withColumn("rejected_by", F.when(~F.col("base_failed"), rejected_by("text", rules, F.col("words"))))
     return judged.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"), "rejected_by")

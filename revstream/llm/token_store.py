@@ -43,10 +43,27 @@ def _encoder(tokenizer_json: str) -> UnitEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    def encode_units(units: list[str]) -> list[bytes]:
+    vocabulary = tokenizer.get_vocab()
+    opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that start with a space, as "Ġ" in the vocabulary
+    opens[[i for token, i in vocabulary.items() if token[:1] == "Ġ"]] = True
+
+    def one_by_one(units: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(units, add_special_tokens=False)
         return [np.array(encoding.ids, np.uint32).tobytes() for encoding in found]
 
+    def encode_units(units: list[str]) -> list[bytes]:
+        # Units with one space, in front, are encoded as one text and told apart by the ids that start with it.
+        plain = [i for i, unit in enumerate(units) if unit[:1] == " " and unit.count(" ") == 1]
+        ids = np.array(tokenizer.encode_batch_fast(["".join(units[i] for i in plain)], add_special_tokens=False)[0].ids, np.uint32)
+        starts = np.flatnonzero(opens[ids])
+        if len(starts) != len(plain):
+            return one_by_one(units)
+        packed, bounds = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        out = dict(zip(plain, (packed[a:b] for a, b in zip(bounds, bounds[1:]))))
+        rest = [i for i in range(len(units)) if i not in out]
+        out.update(zip(rest, one_by_one([units[i] for i in rest])))
+        return [out[i] for i in range(len(units))]
+
     return UnitEncoder(encode_units)
 
 

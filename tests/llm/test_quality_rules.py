@@ -44,7 +44,7 @@ def test_order_does_not_change_the_verdict(spark, data_root):
 
 def test_useful_rules_come_first(spark):
     docs = spark.createDataFrame([("WE SHOUT " * 20,)] * 50, "text string")
-    never = Q.Rule("never", lambda t: t.isNull())
+    never = Q.Rule("never", lambda text, words: text.isNull())
     assert [r.name for r in Q.order_rules(docs, (never, Q.CONTENT_RULES[1]))] == ["shouting", "never"]
 
 

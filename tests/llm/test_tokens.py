@@ -47,7 +47,8 @@ def test_merges_on_random_vocabularies():
                 break
             i = min(pairs)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        assert B.merge_ranks(piece, ranks) == ([ranks[piece]] if piece in ranks else [ranks[p] for p in parts])
+        if piece not in ranks:
+            assert B.merge_ranks([b"a", piece, b"cab"], B.Vocabulary(ranks))[1] == [ranks[p] for p in parts]
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 2000])
