@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 _MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}
 
 # An ISO-8601 date-time: date 'T' time, optional fraction, optional zone.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
-_DIGITS = r"^\d+$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
+_DIGITS = r"^\d+\z"
 
 
 def _col(c) -> Column:
@@ -53,14 +53,14 @@ def utc_date(ts) -> Column:
 def parse_event_time(text) -> Column:
     """Edit event-time text to a timestamp, null for anything unparseable.
 
-    Digits only are epoch seconds. Otherwise an ISO-8601 date-time with an
+    Digits only are epoch seconds, null beyond what a timestamp can hold. Otherwise an ISO-8601 date-time with an
     optional fraction and an optional 'Z' or +HH:MM/-HH:MM offset, none
     meaning UTC. Never raises: impossible dates give null.
     """
     t = _col(text)
     seconds = F.when(
-        t.rlike(_DIGITS) & (F.length(t) <= 12),
-        F.timestamp_seconds(t.cast("long")),
+        t.rlike(_DIGITS),
+        F.timestamp_micros(F.try_multiply(t.try_cast("long"), F.lit(1_000_000))),
     )
     zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
     iso = F.when(t.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))

@@ -26,9 +26,11 @@ def bot_or_false(bot) -> Column:
 
 
 def has_bot_flag(flags) -> Column:
-    """Poll path: 'bot' occurs in the flags text (a string, or the JSON text
-    of a list); missing flags mean human."""
-    return F.coalesce(F.contains(_col(flags), F.lit("bot")), F.lit(False))
+    """Poll path: 'bot' occurs in the flags text or, where the flags are the
+    JSON text of a list, is one of its elements; missing flags mean human."""
+    text = _col(flags)
+    listed = F.array_contains(F.from_json(text, "array<string>"), "bot")
+    return F.coalesce(F.when(text.startswith("["), listed).otherwise(F.contains(text, F.lit("bot"))), F.lit(False))
 
 
 def bot_percent(bot, total) -> Column:

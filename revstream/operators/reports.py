@@ -145,4 +145,4 @@ def json_envelope(rows: DataFrame, key: str, order: list[Column] | None = None,
     gathered = numbered.agg(F.sort_array(F.collect_list(F.struct("_rank", "_row"))).alias("_items"))
     fields = [F.transform("_items", lambda x: x["_row"]).alias(key)]
     fields += [F.lit(v).alias(k) for k, v in extra.items()]
-    return gathered.select(F.to_json(F.struct(*fields)).alias("body"))
+    return gathered.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("body"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revstream import functions as RF
 from revstream.catalog import read_table
 from revstream.operators import reports as R
 from revstream.operators import spikes
@@ -89,14 +90,30 @@ def snapshot_panels(spark: SparkSession, tables_dir: str, as_of: datetime = DEFA
     }
 
 
+def _panel_order(name: str) -> list[Column]:
+    """How the rows of a panel follow one another."""
+    return {
+        "live_feed": [F.desc("event_time"), F.desc("seq")],
+        "stats_series": [F.col("window_start")],
+        "top_articles": [F.desc("total_edits"), F.col("title"), F.col("wiki")],
+        "bot_vs_human": [F.col("total")],
+        "active_spikes": [F.desc("detected_at"), F.col("title"), F.col("wiki"), F.desc("edits_in_window")],
+        "language_breakdown": [F.desc("edit_count"), F.col("language")],
+    }[name]
+
+
 def dashboard_snapshot(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """All six panels at one clock, one row per panel row: ``panel`` and the
-    row as JSON in ``row``."""
+    """All six panels at one clock, one row per panel row: ``panel``, the
+    row's ``position`` in it from 1, and the row as JSON in ``row``, times
+    with all their digits."""
     panels = snapshot_panels(spark, tables_dir, as_of)
     out = None
     for name, df in panels.items():
-        js = df.select(F.lit(name).alias("panel"),
-                       F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
+        fields = [RF.iso_time(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes]
+        # A panel holds a few rows, so numbering them takes one small task.
+        position = F.row_number().over(Window.orderBy(*_panel_order(name)))
+        js = df.select(F.lit(name).alias("panel"), position.alias("position"),
+                       F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("row"))
         out = js if out is None else out.unionByName(js)
     return out
 

@@ -15,7 +15,7 @@ SELECT "partition", "offset",
 FROM o
 ),
 p AS (
-  SELECT "partition", "offset", CASE WHEN regexp_full_match(event_time, '[0-9]+') AND length(event_time) <= 12
+  SELECT "partition", "offset", CASE WHEN regexp_full_match(event_time, '[0-9]+')
             THEN to_timestamp(event_time::BIGINT)
             WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
             THEN TRY_CAST(CASE WHEN regexp_matches(event_time, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN event_time

@@ -8,8 +8,12 @@ returns one of the tables the job maintains.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampType
 
+from revstream.catalog import table_path
+from revstream.schemas import ARTICLE_COUNTS, EDIT_FIELDS, MINUTE_STATS, SPIKE_ALERTS
 from revstream.session import new_run_dir
+from revstream.sources import poll as P
 from revstream.streaming import dedupe, edit_ingest, minute_stats, poll_ingest
 from revstream.streaming.sources import BROKER_RECORD, FEED_LINE, POLL_RESPONSE, read_landed
 from revstream.streaming.tables import read_keyed
@@ -17,22 +21,36 @@ from revstream.streaming.tables import read_keyed
 UNTIL_DONE = {"availableNow": True}
 BROKER_IDS = ("partition", "offset")
 BROKER_ORDER = ("timestamp", "partition", "offset")
-EDIT_COLS = ("event_time", "title", "wiki", "language", "user_name", "is_bot", "is_new_page",
-             "delta_bytes", "comment", "server_url", "namespace")
 POLL_EDIT_COLS = ("response_id", "position", "event_time", "title", "wiki", "language", "user_name",
                   "is_bot", "is_new_page", "delta_bytes", "comment")
 
 
-def _stream(spark, tables_dir, name, schema):
-    return read_landed(spark, tables_dir, schema, name_glob=f"{name}.parquet")
+def _stream(spark, tables_dir, name, schema, files_per_batch=None):
+    """A table as a stream, whether it is one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return read_landed(spark, path.toString(), schema, files_per_batch=files_per_batch)
+    # A file source reads folders, so a single file is picked out of its own.
+    return read_landed(spark, tables_dir, schema, name_glob=path.getName(), files_per_batch=files_per_batch)
+
+
+def _or_empty(table: DataFrame | None, spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that a job maintains; it is only written once a valid record has arrived."""
+    return spark.createDataFrame([], schema) if table is None else table
+
+
+def _stored_edits(spark, target, ids, edits: DataFrame) -> DataFrame:
+    """The stored edits of a job whose stream of valid edits has the schema of ``edits``."""
+    empty = StructType([*edits.select(*ids, *EDIT_FIELDS).schema, StructField("ingested_at", TimestampType())])
+    return _or_empty(edit_ingest.read_stored(spark, target, edit_ingest.EDITS), spark, empty).select(*ids, *EDIT_FIELDS, "ingested_at")
 
 
 def run_message_ingest(spark: SparkSession, tables_dir: str, baseline_minutes: int | None = None,
                        files_per_batch: int | None = None) -> str:
     """Run the stream-path job over ``edit_messages``; returns its folder."""
     target = new_run_dir(spark, "stream_edit_ingest")
-    records = read_landed(spark, tables_dir, BROKER_RECORD, name_glob="edit_messages.parquet",
-                          files_per_batch=files_per_batch)
+    records = _stream(spark, tables_dir, "edit_messages", BROKER_RECORD, files_per_batch)
     q = edit_ingest.start_edit_ingest(edit_ingest.valid_message_edits(records), target, BROKER_IDS,
                                       BROKER_ORDER, trigger=UNTIL_DONE, baseline_minutes=baseline_minutes)
     q.awaitTermination()
@@ -41,27 +59,27 @@ def run_message_ingest(spark: SparkSession, tables_dir: str, baseline_minutes: i
 
 def stream_edit_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = run_message_ingest(spark, tables_dir)
-    return edit_ingest.read_stored(spark, target, edit_ingest.EDITS).select(
-        *BROKER_IDS, *EDIT_COLS, "ingested_at")
+    empty = spark.createDataFrame([], BROKER_RECORD)
+    return _stored_edits(spark, target, BROKER_IDS, edit_ingest.valid_message_edits(empty))
 
 
 def stream_batch_article_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-batch article counts the stream-path job appended."""
     target = run_message_ingest(spark, tables_dir)
-    return edit_ingest.read_stored(spark, target, edit_ingest.ARTICLE_COUNTS)
+    return _or_empty(edit_ingest.read_stored(spark, target, edit_ingest.ARTICLE_COUNTS), spark, ARTICLE_COUNTS)
 
 
 def stream_batch_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts the stream-path job appended for articles above 10 edits in a batch."""
     target = run_message_ingest(spark, tables_dir)
-    return edit_ingest.read_stored(spark, target, edit_ingest.SPIKE_ALERTS)
+    return _or_empty(edit_ingest.read_stored(spark, target, edit_ingest.SPIKE_ALERTS), spark, SPIKE_ALERTS)
 
 
 def stream_baselined_alerts(spark: SparkSession, tables_dir: str, baseline_minutes: int = 30) -> DataFrame:
     """Stream-path alerts carrying the article's baseline over the
     ``baseline_minutes`` before its first edit in the batch, and the ratio."""
     target = run_message_ingest(spark, tables_dir, baseline_minutes)
-    return edit_ingest.read_stored(spark, target, edit_ingest.SPIKE_ALERTS)
+    return _or_empty(edit_ingest.read_stored(spark, target, edit_ingest.SPIKE_ALERTS), spark, SPIKE_ALERTS)
 
 
 def change_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,8 +89,8 @@ def change_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = edit_ingest.start_edit_ingest(edit_ingest.valid_feed_edits(lines), target, ("capture_id",),
                                       ("capture_id",), trigger=UNTIL_DONE)
     q.awaitTermination()
-    return edit_ingest.read_stored(spark, target, edit_ingest.EDITS).select(
-        "capture_id", *EDIT_COLS, "ingested_at")
+    empty = spark.createDataFrame([], FEED_LINE)
+    return _stored_edits(spark, target, ("capture_id",), edit_ingest.valid_feed_edits(empty))
 
 
 def stream_minute_stats(spark: SparkSession, tables_dir: str, watermark: str | None = None) -> DataFrame:
@@ -81,7 +99,7 @@ def stream_minute_stats(spark: SparkSession, tables_dir: str, watermark: str | N
     q = minute_stats.start_minute_stats(edit_ingest.valid_message_edits(records), target, BROKER_ORDER,
                                         watermark, trigger=UNTIL_DONE)
     q.awaitTermination()
-    return read_keyed(spark, f"{target}/minute_stats")
+    return _or_empty(read_keyed(spark, f"{target}/minute_stats"), spark, MINUTE_STATS)
 
 
 def run_poll_ingest(spark: SparkSession, tables_dir: str) -> str:
@@ -93,12 +111,13 @@ def run_poll_ingest(spark: SparkSession, tables_dir: str) -> str:
 
 def poll_ingest_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = run_poll_ingest(spark, tables_dir)
-    return poll_ingest.read_stored(spark, target, poll_ingest.EDITS).select(*POLL_EDIT_COLS)
+    empty = P.kept_changes(spark.createDataFrame([], POLL_RESPONSE)).select(*POLL_EDIT_COLS).schema
+    return _or_empty(poll_ingest.read_stored(spark, target, poll_ingest.EDITS), spark, empty).select(*POLL_EDIT_COLS)
 
 
 def stream_poll_article_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = run_poll_ingest(spark, tables_dir)
-    return read_keyed(spark, f"{target}/{poll_ingest.ARTICLE_COUNTS}").select(
+    return _or_empty(read_keyed(spark, f"{target}/{poll_ingest.ARTICLE_COUNTS}"), spark, ARTICLE_COUNTS).select(
         "window_start", "window_minutes", "title", "wiki", "edit_count", "is_spike")
 
 

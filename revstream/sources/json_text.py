@@ -9,19 +9,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 CORRUPT = "_corrupt_record"
 
 
-def ends_object(text: Column) -> Column:
-    """The text ends with '}' followed only by whitespace."""
-    return text.rlike(r"\}\s*$")
+def is_one_value(text: Column) -> Column:
+    """The text is a single JSON value with nothing after it. The parser
+    itself stops at the end of the first value; inside an array, anything
+    that follows makes a second element or an error."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object.
 
     ``json_object_keys`` is null for invalid JSON, text cut short and JSON
-    that is not an object; the closing-brace test rejects trailing text.
+    that is not an object; ``is_one_value`` rejects trailing text.
     """
     return F.coalesce(
-        F.json_object_keys(text).isNotNull() & ends_object(text),
+        F.json_object_keys(text).isNotNull() & is_one_value(text),
         F.lit(False),
     )
 
@@ -40,7 +42,7 @@ def with_json_object(df: DataFrame, text: Column, schema: StructType, keep, out:
     parsed = df.select(*keep, text.alias("_text"), F.from_json(text, full).alias("_parsed"))
     p = F.col("_parsed")
     ok = (F.when(p.isNull(), F.lit(False))
-          .when(p[CORRUPT].isNull(), F.coalesce(ends_object(F.col("_text")), F.lit(False)))
+          .when(p[CORRUPT].isNull(), is_one_value(F.col("_text")))
           .otherwise(is_json_object(F.col("_text"))))
     fields = F.struct(*[p[f.name].alias(f.name) for f in schema.fields])
     return parsed.select(*keep, F.when(ok, fields).alias(out))

@@ -13,8 +13,9 @@ it was; the checkpoint makes a restart resume where the last run stopped.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +29,7 @@ from revstream.sources.sinks import write_batch
 from revstream.streaming.tables import read_batches, replace_by_key
 
 EDITS, ARTICLE_COUNTS, SPIKE_ALERTS, MINUTE_STATS = "edits", "article_counts", "spike_alerts", "minute_stats"
+HOUR = 3600
 
 
 def valid_message_edits(records: DataFrame) -> DataFrame:
@@ -109,28 +111,34 @@ def with_stored_baseline(spark: SparkSession, flagged: DataFrame, target: str, m
     return out
 
 
-def touched_range(touched: DataFrame, minute_col: str = "_minute"):
-    """Dates, first and last minute of a batch's touched minutes, in one pass."""
-    row = touched.agg(F.collect_set(RF.utc_date(minute_col)), F.min(minute_col), F.max(minute_col)).collect()[0]
-    return list(row[0] or []), row[1], row[2]
+def touched_spans(touched: DataFrame, minute_col: str = "_minute") -> tuple[list, list]:
+    """UTC dates of a batch's touched minutes, and the runs of hours they fall in, as
+    (start, end) in epoch seconds."""
+    hours = touched.select(F.unix_seconds(RF.hour_floor(minute_col)).alias("hour"), RF.utc_date(minute_col).alias("date")).distinct().collect()
+    spans: list = []
+    for hour in sorted({row.hour for row in hours}):
+        if spans and spans[-1][1] == hour:
+            spans[-1] = (spans[-1][0], hour + HOUR)
+        else:
+            spans.append((hour, hour + HOUR))
+    return sorted({row.date for row in hours}), spans
 
 
-def stored_in_range(spark: SparkSession, path: str, dates, first, last) -> DataFrame:
-    """Stored edits of the touched dates and time range: the date filter
-    prunes partitions, the time range skips files and row groups by their
-    statistics, since each batch's files cover a narrow span."""
-    end = F.lit(last) + F.make_dt_interval(mins=F.lit(1))
-    return (spark.read.parquet(path).filter(F.col("event_date").isin(dates))
-            .filter((F.col("event_time") >= F.lit(first)) & (F.col("event_time") < end)))
+def stored_in_spans(spark: SparkSession, path: str, dates: list, spans: list) -> DataFrame:
+    """Stored edits of the touched dates and hours: the date filter prunes
+    partitions, the hours skip files and row groups by their statistics. A
+    late record adds its own hour, not the hours between."""
+    inside = [(F.col("event_time") >= F.timestamp_seconds(F.lit(start))) & (F.col("event_time") < F.timestamp_seconds(F.lit(end))) for start, end in spans]
+    return spark.read.parquet(path).filter(F.col("event_date").isin(dates)).filter(reduce(Column.__or__, inside))
 
 
 def refresh_minutes(spark: SparkSession, batch: DataFrame, target: str, order: Sequence[str]) -> None:
     """Recompute the minutes the batch touched from all stored edits."""
     touched = batch.select(RF.minute_floor("event_time").alias("_minute")).distinct()
-    dates, first, last = touched_range(touched)
-    if first is None:
+    dates, spans = touched_spans(touched)
+    if not spans:
         return
-    stored = (stored_in_range(spark, f"{target}/{EDITS}", dates, first, last)
+    stored = (stored_in_spans(spark, f"{target}/{EDITS}", dates, spans)
               .withColumn("_minute", RF.minute_floor("event_time"))
               .join(touched, "_minute", "left_semi"))
     stats = rollups.minute_stats(stored, order).select(*MINUTE_STATS_COLS)
@@ -180,6 +188,7 @@ def start_edit_ingest(edits: DataFrame, target: str, ids: Sequence[str], order:
 STORED_SCHEMAS = {SPIKE_ALERTS: SPIKE_ALERTS_SCHEMA}
 
 
-def read_stored(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """A table the job wrote, without bookkeeping columns."""
-    return read_batches(spark, f"{target}/{table}", STORED_SCHEMAS.get(table)).drop("batch_id", "part_date")
+def read_stored(spark: SparkSession, target: str, table: str) -> DataFrame | None:
+    """A table the job wrote, without bookkeeping columns; None before its first write."""
+    stored = read_batches(spark, f"{target}/{table}", STORED_SCHEMAS.get(table))
+    return None if stored is None else stored.drop("batch_id", "part_date")

@@ -46,8 +46,11 @@ def start_minute_stats(edits: DataFrame, target: str, order: Sequence[str], wate
     """Maintain ``<target>/minute_stats`` (one row per minute) from a stream
     of valid edits."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        replace_by_key(batch.sparkSession, f"{target}/minute_stats", batch.select(*MINUTE_STATS_COLS),
-                       ["window_start"], "window_start")
+        rows = batch.select(*MINUTE_STATS_COLS).persist()  # else each use would run the aggregation again
+        try:
+            replace_by_key(batch.sparkSession, f"{target}/minute_stats", rows, ["window_start"], "window_start")
+        finally:
+            rows.unpersist()
     return (streaming_minute_stats(edits, order, watermark).writeStream.outputMode("update")
             .foreachBatch(upsert)
             .option("checkpointLocation", checkpoint or f"{target}/_checkpoint_minute_stats")

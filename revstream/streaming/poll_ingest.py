@@ -2,8 +2,9 @@
 
 Per micro-batch of responses it keeps the first sighting of each change
 (within the batch by poll time, response and position; across batches by
-an anti-join against the change keys stored with earlier batches' edits,
-looking back ``delay``), stores the kept changes as edits, recomputes the
+an anti-join against the keys that earlier batches stored, which are
+partitioned by the date of the change itself, so a batch reads the dates of
+its own changes and nothing is ever forgotten), stores the kept changes as edits, recomputes the
 poll-path minute counters and per-minute article counts of every minute
 the batch touched from the stored edits, and inserts alerts whose key is
 not yet stored. Everything a batch writes is in its own partitions or is a
@@ -13,11 +14,10 @@ replayed batch leaves all four tables unchanged.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from revstream import functions as RF
 from revstream.operators import rollups, spikes
@@ -25,12 +25,13 @@ from revstream.schemas import ARTICLE_COUNT_COLS, MINUTE_STATS_COLS, SPIKE_ALERT
 from revstream.schemas import SPIKE_ALERTS as SPIKE_ALERTS_SCHEMA
 from revstream.sources import poll as P
 from revstream.sources.sinks import write_batch
-from revstream.streaming.edit_ingest import stored_in_range, touched_range
+from revstream.streaming.edit_ingest import stored_in_spans, touched_spans
 from revstream.streaming.tables import read_batches, replace_by_key
 
 EDITS, ARTICLE_COUNTS, SPIKE_ALERTS, MINUTE_STATS = "edits", "article_counts", "spike_alerts", "minute_stats"
-DEFAULT_DELAY = timedelta(hours=72)
+SEEN_CHANGES = "seen_changes"
 KEY_COLS = ("key_language", "key_title", "key_timestamp")
+SEEN_SCHEMA = StructType([StructField(c, StringType()) for c in (*KEY_COLS, "key_date")])
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, schema=None) -> DataFrame | None:
@@ -38,20 +39,20 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, schema=None) -> Data
     return None if stored is None else stored.filter(F.col("batch_id") < batch_id)
 
 
-def new_sightings(spark: SparkSession, changes: DataFrame, target: str, batch_id: int,
-                  delay: timedelta = DEFAULT_DELAY) -> DataFrame:
-    """First sightings in this batch of keys not stored by an earlier batch
-    within ``delay`` of this batch's first poll."""
+def _key_date(timestamp: str) -> Column:
+    """Date part of a change's own time text; one value for all other texts.
+    Equal keys have equal dates."""
+    return F.coalesce(F.nullif(F.regexp_extract(timestamp, r"^\d{4}-\d{2}-\d{2}", 0), F.lit("")), F.lit("none"))
+
+
+def new_sightings(spark: SparkSession, changes: DataFrame, target: str, batch_id: int) -> DataFrame:
+    """First sightings in this batch of keys that no earlier batch stored."""
     first = P.dedupe_changes(changes)
-    stored = _earlier(spark, f"{target}/{EDITS}", batch_id)
+    stored = _earlier(spark, f"{target}/{SEEN_CHANGES}", batch_id, SEEN_SCHEMA)
     if stored is None:
         return first
-    start = first.agg(F.min("polled_at")).collect()[0][0]
-    if start is None:
-        return first
-    since = F.lit(start - delay)
-    seen = (stored.filter(F.col("event_date") >= RF.utc_date(since))
-            .filter(F.col("event_time") >= since).select(*KEY_COLS))
+    dates = [row[0] for row in changes.select(_key_date("timestamp")).distinct().collect()]
+    seen = stored.filter(F.col("key_date").isin(dates)).select(*KEY_COLS)
     cond = [first[k].eqNullSafe(seen[s]) for k, s in zip(P.CHANGE_KEY, KEY_COLS)]
     return first.join(seen, cond, "left_anti")
 
@@ -63,12 +64,13 @@ def store_kept_edits(fresh: DataFrame, target: str, batch_id: int) -> DataFrame:
     rows = kept.withColumn("event_date", RF.utc_date("event_time")).withColumn(
         "ingested_at", F.current_timestamp())
     write_batch(rows, f"{target}/{EDITS}", batch_id, ("event_date",))
+    keys = kept.select(*KEY_COLS).withColumn("key_date", _key_date("key_timestamp"))
+    write_batch(keys, f"{target}/{SEEN_CHANGES}", batch_id, ("key_date",))
     return kept
 
 
-def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, batch_id: int,
-                       delay: timedelta = DEFAULT_DELAY) -> None:
-    fresh = new_sightings(spark, changes, target, batch_id, delay).persist()
+def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, batch_id: int) -> None:
+    fresh = new_sightings(spark, changes, target, batch_id).persist()
     touched = None
     try:
         if fresh.isEmpty():
@@ -77,8 +79,8 @@ def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, bat
 
         touched = kept.select(RF.minute_floor("event_time").alias("window_start"), "title", "wiki") \
             .distinct().persist()
-        dates, first, last = touched_range(touched, "window_start")
-        stored = (stored_in_range(spark, f"{target}/{EDITS}", dates, first, last)
+        dates, spans = touched_spans(touched, "window_start")
+        stored = (stored_in_spans(spark, f"{target}/{EDITS}", dates, spans)
                   .filter(F.col("batch_id") <= batch_id)
                   .withColumn("window_start", RF.minute_floor("event_time")))
         in_minutes = stored.join(touched.select("window_start").distinct(), "window_start", "left_semi")
@@ -106,26 +108,26 @@ def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, bat
         fresh.unpersist()
 
 
-def poll_batch_writer(target: str, delay: timedelta = DEFAULT_DELAY):
+def poll_batch_writer(target: str):
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        process_poll_batch(batch_df.sparkSession, batch_df, target, batch_id, delay)
+        process_poll_batch(batch_df.sparkSession, batch_df, target, batch_id)
     return process
 
 
-def start_poll_ingest(responses: DataFrame, target: str, delay: timedelta = DEFAULT_DELAY,
-                      trigger: dict | None = None, checkpoint: str | None = None,
-                      writer=None) -> StreamingQuery:
+def start_poll_ingest(responses: DataFrame, target: str, trigger: dict | None = None,
+                      checkpoint: str | None = None, writer=None) -> StreamingQuery:
     """Start the job over a streaming DataFrame of landed responses."""
     # Reported changes per batch appear in the query progress (observedMetrics).
     changes = P.explode_poll_responses(responses).observe(
         "poll_counts", F.count(F.lit(1)).alias("reported_changes"),
         F.count_if(F.col("position") == 0).alias("responses_with_changes"))
-    return (changes.writeStream.foreachBatch(writer or poll_batch_writer(target, delay))
+    return (changes.writeStream.foreachBatch(writer or poll_batch_writer(target))
             .option("checkpointLocation", checkpoint or f"{target}/_checkpoint")
             .trigger(**(trigger or {"processingTime": "10 seconds"}))
             .start())
 
 
-def read_stored(spark: SparkSession, target: str, table: str) -> DataFrame:
-    schema = SPIKE_ALERTS_SCHEMA if table == SPIKE_ALERTS else None
-    return read_batches(spark, f"{target}/{table}", schema).drop("batch_id", "part_date")
+def read_stored(spark: SparkSession, target: str, table: str) -> DataFrame | None:
+    """A table the job wrote, without bookkeeping columns; None before its first write."""
+    stored = read_batches(spark, f"{target}/{table}", SPIKE_ALERTS_SCHEMA if table == SPIKE_ALERTS else None)
+    return None if stored is None else stored.drop("batch_id", "part_date")
