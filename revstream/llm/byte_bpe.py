@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revstream.llm.token_units import MOST_UNITS, UnitEncoder, encoded_slices, id_lists
+from revstream.llm.token_units import UnitEncoder, encoded_slices, forget_rare, id_lists
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -158,8 +158,7 @@ def _encoder(rank_file: str, pattern: str) -> UnitEncoder:
 
     def encode_units(units: list[str]) -> list[bytes]:
         split = [find(unit) for unit in units]
-        if len(known) > MOST_UNITS:
-            known.clear()
+        forget_rare(known)
         missing = [piece for piece in set().union(*split) if piece not in known]
         coded = [piece.encode() for piece in missing]
         whole = [vocabulary.ranks.get(piece) for piece in coded]

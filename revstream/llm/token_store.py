@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from revstream.llm.token_units import UnitEncoder, encoded_slices
+from revstream.llm.token_units import MOST_UNITS, UnitEncoder, encoded_slices
 
 BLOCK_BYTES = 1 << 20
 # The dictionary is trained on about so many documents, of each so many ids at most.
@@ -64,7 +64,7 @@ def _encoder(tokenizer_json: str) -> UnitEncoder:
         out.update(zip(rest, one_by_one([units[i] for i in rest])))
         return [out[i] for i in range(len(units))]
 
-    return UnitEncoder(encode_units)
+    return UnitEncoder(encode_units, 3 * MOST_UNITS)  # the only memory here
 
 
 def _serialized(texts: pa.Array, tokenizer_json: str, end_id: int, width: int) -> Iterator[tuple[int, bytes]]:

@@ -13,22 +13,33 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# Units remembered in one Python worker (about 200 bytes each); beyond that it starts afresh.
-MOST_UNITS = 600_000
+# Units remembered in one Python worker (about 200 bytes each). Beyond that only
+# the short ones stay, which are the frequent ones.
+MOST_UNITS, SHORT_UNIT = 200_000, 6
 # Longer units are encoded anew each time.
 LONGEST_UNIT = 64
 # Texts encoded at a time, by characters.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 
 _SPACE_BEFORE_NONE = re.compile(r" (?!\S)")
 _BOUNDARY = re.compile(r" (?=\S)")
 
 
+def forget_rare(known: dict[str, bytes], most: int = MOST_UNITS) -> None:
+    """Keep a memory of encoded texts within ``most`` entries."""
+    if len(known) > most:
+        short = {text: ids for text, ids in known.items() if len(text) <= SHORT_UNIT}
+        known.clear()
+        if len(short) < most // 2:
+            known.update(short)
+
+
 class UnitEncoder(dict):
     """Packed ids by unit. ``encode_units`` encodes a list of texts in full."""
 
-    def __init__(self, encode_units: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_units: Callable[[list[str]], list[bytes]], most: int = MOST_UNITS):
         super().__init__()
+        self.most = most
         self.encode_units = encode_units
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -40,8 +51,7 @@ class UnitEncoder(dict):
         for unit in missing:
             if len(unit) > LONGEST_UNIT:
                 del self[unit]
-        if len(self) > MOST_UNITS:
-            self.clear()
+        forget_rare(self, self.most)
         return ids
 
     @staticmethod
