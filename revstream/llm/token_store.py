@@ -147,7 +147,11 @@ def _train(rows: DataFrame, tokenizer_json: str, end_id: int, width: int) -> byt
 
 
 def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
-    return zstandard.ZstdCompressionDict(data) if data else None
+    if not data:
+        return None
+    dictionary = zstandard.ZstdCompressionDict(data)
+    dictionary.precompute_compress(level=LEVEL)  # else every document would pay for reading it
+    return dictionary
 
 
 def _unpacker(dictionary: bytes, width: int) -> Callable[[bytes], bytes]:
