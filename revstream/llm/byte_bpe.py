@@ -2,7 +2,7 @@
 
 The merges are driven by a queue over ranks: a hierarchy of bitmaps marks the
 ranks that have candidates, find-first-set gives the lowest, and its bucket
-holds the positions in a linked list of tokens, leftmost first. Entries whose
+holds positions in a linked list of tokens, taken leftmost first. Entries whose
 tokens have changed since are skipped. n bytes take about n log n steps, so
 very long pre-tokens are no problem, and many short ones share one queue.
 """
@@ -10,11 +10,9 @@ very long pre-tokens are no problem, and many short ones share one queue.
 from __future__ import annotations
 
 import base64
-import heapq
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +20,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revstream.llm.token_units import UnitEncoder, encoded_slices, forget_rare, id_lists
+from revstream.llm.token_units import MOST_UNITS, Memory, encoded_slices, id_lists
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -38,15 +36,8 @@ class RankQueue:
         self.leaves: dict[int, int] = {}
         self.buckets: dict[int, list[int]] = {}
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heapq.heappush(bucket, position)
-        else:
-            self.fill(rank, [position])
-
     def fill(self, rank: int, positions: list[int]) -> None:
-        """Give a rank without positions an ascending list of them."""
+        """Give a rank without a bucket one of these positions."""
         self.buckets[rank] = positions
         leaf, node = rank >> _BITS, rank >> 2 * _BITS
         self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & 255)
@@ -60,14 +51,17 @@ class RankQueue:
         leaf = node << _BITS | _first(self.middle[node])
         return leaf << _BITS | _first(self.leaves[leaf])
 
-    def remove(self, rank: int) -> None:
-        """Unmark a rank whose bucket has run empty."""
+    def take(self, rank: int) -> list[int]:
+        """Remove a rank's bucket; its positions, leftmost first."""
         leaf, node = rank >> _BITS, rank >> 2 * _BITS
         self.leaves[leaf] ^= 1 << (rank & 255)
         if not self.leaves[leaf]:
             self.middle[node] ^= 1 << (leaf & 255)
             if not self.middle[node]:
                 self.top ^= 1 << node
+        positions = self.buckets.pop(rank)
+        positions.sort()
+        return positions
 
 
 def _first(bits: int) -> int:
@@ -85,21 +79,20 @@ class Vocabulary:
                 (self.single if len(token) == 1 else self.double)[int.from_bytes(token)] = rank
 
 
-def merge_ranks(pieces: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
-    """Ids of each pre-token: always merge its adjacent pair of lowest rank, the leftmost first."""
+def merge_ranks(pieces: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
+    """Ids of each pre-token, packed as 32-bit integers: always merge its adjacent pair of lowest rank, the leftmost first."""
     data, rank_of, queue = b"".join(pieces), vocabulary.ranks.get, RankQueue()
-    n, push = len(data), queue.push
-    starts = [0, *accumulate(map(len, pieces))]
+    n, buckets = len(data), queue.buckets
+    starts = np.cumsum([0, *map(len, pieces)])
     edge = bytearray(n + 1)  # marks where a pre-token starts, and the end
-    for start in starts:
-        edge[start] = 1
+    np.frombuffer(edge, np.uint8)[starts] = 1
     values = np.frombuffer(data, np.uint8).astype(np.int64)
-    token = vocabulary.single[values].tolist()  # id of the token that starts here
+    token = vocabulary.single[values].tolist()  # id of the token that starts here; -1 inside a token
     end = list(range(1, n + 1))  # where that token ends
     before = list(range(-1, n - 1))  # where the token in front starts
     # Rank of the token merged with the next; -1 if it can't be.
     pairs = np.append(vocabulary.double[values[:-1] << 8 | values[1:]], -1)[:n]
-    pairs[np.array(starts[1:], np.int64) - 1] = -1
+    pairs[starts[1:] - 1] = -1
     order = np.argsort(pairs, kind="stable")
     order = order[np.searchsorted(pairs[order], 0):]
     cuts = np.flatnonzero(np.diff(pairs[order], prepend=-1)).tolist()
@@ -107,37 +100,42 @@ def merge_ranks(pieces: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
         queue.fill(int(pairs[order[a]]), order[a:b].tolist())
     pair = pairs.tolist()
     while (rank := queue.lowest()) is not None:
-        bucket, lower = queue.buckets[rank], False
-        while bucket and not lower:
-            i = heapq.heappop(bucket)
+        # A merge makes longer tokens only, so none of its new pairs has this rank again.
+        positions, lower = queue.take(rank), False
+        for done, i in enumerate(positions, 1):
             if pair[i] != rank:
                 continue  # stale
             middle = end[i]
             stop = end[i] = end[middle]
-            token[i], pair[i], pair[middle] = rank, -1, -1
+            token[i] = rank
+            token[middle] = pair[i] = pair[middle] = -1
             if not edge[stop]:
                 before[stop] = i
                 if (found := rank_of(data[i:end[stop]])) is not None:
                     pair[i] = found
-                    lower |= found < rank
-                    push(found, i)
+                    if found in buckets:
+                        buckets[found].append(i)
+                    else:
+                        queue.fill(found, [i])
+                        lower |= found < rank
             if not edge[i]:
                 front = before[i]
-                found = rank_of(data[front:stop])
-                pair[front] = -1 if found is None else found
-                if found is not None:
-                    lower |= found < rank
-                    push(found, front)
-        if not bucket:
-            queue.remove(rank)
-    out = []
-    for start, stop in zip(starts, starts[1:]):
-        ids = []
-        while start < stop:
-            ids.append(token[start])
-            start = end[start]
-        out.append(ids)
-    return out
+                if (found := rank_of(data[front:stop])) is None:
+                    pair[front] = -1
+                else:
+                    pair[front] = found
+                    if found in buckets:
+                        buckets[found].append(front)
+                    else:
+                        queue.fill(found, [front])
+                        lower |= found < rank
+            if lower:
+                if done < len(positions):
+                    queue.fill(rank, positions[done:])
+                break
+    ids = np.array(token, np.int32)
+    packed, bounds = ids[ids >= 0].tobytes(), (4 * np.append(0, np.cumsum(ids >= 0))[starts]).tolist()
+    return [packed[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 def read_ranks(path: str) -> str:
@@ -152,22 +150,22 @@ def _vocabulary(rank_file: str) -> Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def _encoder(rank_file: str, pattern: str) -> UnitEncoder:
+def _encoder(rank_file: str, pattern: str) -> Callable[[list[str]], list[bytes]]:
     vocabulary, find = _vocabulary(rank_file), regex.compile(pattern).findall
-    known: dict[str, bytes] = {}
+    known = Memory(2 * MOST_UNITS)
 
-    def encode_units(units: list[str]) -> list[bytes]:
-        split = [find(unit) for unit in units]
-        forget_rare(known)
-        missing = [piece for piece in set().union(*split) if piece not in known]
+    def encode(texts: list[str]) -> list[bytes]:
+        split = [find(text) for text in texts]
+        missing = known.unknown(set().union(*split))
         coded = [piece.encode() for piece in missing]
         whole = [vocabulary.ranks.get(piece) for piece in coded]
         merged = iter(merge_ranks([piece for piece, rank in zip(coded, whole) if rank is None], vocabulary))
-        for piece, rank in zip(missing, whole):
-            known[piece] = array("i", next(merged) if rank is None else (rank,)).tobytes()
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        known.update(zip(missing, (next(merged) if rank is None else array("i", (rank,)).tobytes() for rank in whole)))
+        ids = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        known.forget_long(missing)
+        return ids
 
-    return UnitEncoder(encode_units)
+    return encode
 
 
 def encode_text(text: str | Column, rank_file: str) -> Column:
@@ -179,9 +177,9 @@ def encode_text(text: str | Column, rank_file: str) -> Column:
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(rank_file, SPLIT_PATTERN)
+        encode_slice = _encoder(rank_file, SPLIT_PATTERN)
         for texts in batches:
-            parts = [id_lists(packed) for _, packed in encoded_slices(texts, encoder)]
+            parts = [id_lists(packed) for _, packed in encoded_slices(texts, encode_slice)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

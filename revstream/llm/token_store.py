@@ -69,7 +69,7 @@ def _encoder(tokenizer_json: str) -> UnitEncoder:
 
 def _serialized(texts: pa.Array, tokenizer_json: str, end_id: int, width: int) -> Iterator[tuple[int, bytes]]:
     """Number of ids and the ids as integers of ``width`` bytes, the end id included."""
-    for _, packed in encoded_slices(texts, _encoder(tokenizer_json)):
+    for _, packed in encoded_slices(texts, _encoder(tokenizer_json).encode):
         for ids in packed:
             ids = np.append(np.frombuffer(ids, np.uint32), np.uint32(end_id))
             yield len(ids), ids.astype(f"<u{width}").tobytes()

@@ -13,9 +13,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# Units remembered in one Python worker (about 200 bytes each). Beyond that only
-# the short ones stay, which are the frequent ones.
-MOST_UNITS, SHORT_UNIT = 200_000, 6
+# Units remembered in one Python worker (about 200 bytes each).
+MOST_UNITS = 200_000
 # Longer units are encoded anew each time.
 LONGEST_UNIT = 64
 # Texts encoded at a time, by characters.
@@ -25,33 +24,48 @@ _SPACE_BEFORE_NONE = re.compile(r" (?!\S)")
 _BOUNDARY = re.compile(r" (?=\S)")
 
 
-def forget_rare(known: dict[str, bytes], most: int = MOST_UNITS) -> None:
-    """Keep a memory of encoded texts within ``most`` entries."""
-    if len(known) > most:
-        short = {text: ids for text, ids in known.items() if len(text) <= SHORT_UNIT}
-        known.clear()
-        if len(short) < most // 2:
-            known.update(short)
+class Memory(dict):
+    """Encoded texts by text. Forgets those not met while ``most / 2`` others came in."""
 
-
-class UnitEncoder(dict):
+    def __init__(self, most: int = MOST_UNITS):
+        super().__init__()
+        self.most, self.older = most, {}
+
+    def unknown(self, texts: set[str]) -> list[str]:
+        """The texts that are not remembered; the others can be looked up from now on."""
+        if len(self) > self.most // 2:
+            self.older = self.copy()
+            self.clear()
+        older, missing = self.older.get, []
+        for text in texts:
+            if text not in self:
+                if (ids := older(text)) is None:
+                    missing.append(text)
+                else:
+                    self[text] = ids
+        return missing
+
+    def forget_long(self, texts: list[str]) -> None:
+        """Forget those of the texts that are too long to keep."""
+        for text in texts:
+            if len(text) > LONGEST_UNIT:
+                del self[text]
+
+
+class UnitEncoder(Memory):
     """Packed ids by unit. ``encode_units`` encodes a list of texts in full."""
 
     def __init__(self, encode_units: Callable[[list[str]], list[bytes]], most: int = MOST_UNITS):
-        super().__init__()
-        self.most = most
+        super().__init__(most)
         self.encode_units = encode_units
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._units(text) for text in texts]
-        missing = [unit for unit in set().union(*split) if unit not in self]
+        missing = self.unknown(set().union(*split))
         # The first unit of a text is marked with a newline, which no other unit starts with.
         self.update(zip(missing, self.encode_units([u[1:] if u[:1] == "\n" else " " + u for u in missing])))
         ids = [b"".join(map(self.__getitem__, units)) for units in split]
-        for unit in missing:
-            if len(unit) > LONGEST_UNIT:
-                del self[unit]
-        forget_rare(self, self.most)
+        self.forget_long(missing)
         return ids
 
     @staticmethod
@@ -61,7 +75,7 @@ class UnitEncoder(dict):
         return units
 
 
-def encoded_slices(texts: pa.Array, encoder: UnitEncoder) -> Iterator[tuple[int, list[bytes]]]:
+def encoded_slices(texts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> Iterator[tuple[int, list[bytes]]]:
     """Packed ids of each text of a string array (null: of the empty text), a
     bounded slice of texts at a time, with the index of the slice's first text."""
     at, held, chars = 0, [], 0
@@ -69,10 +83,10 @@ def encoded_slices(texts: pa.Array, encoder: UnitEncoder) -> Iterator[tuple[int,
         held.append(text.as_py() or "")
         chars += len(held[-1])
         if chars >= SLICE_CHARS:
-            yield at, encoder.encode(held)
+            yield at, encode(held)
             at, held, chars = i + 1, [], 0
     if held:
-        yield at, encoder.encode(held)
+        yield at, encode(held)
 
 
 def id_lists(packed: list[bytes]) -> pa.ListArray:

@@ -48,7 +48,8 @@ def test_merges_on_random_vocabularies():
             i = min(pairs)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         if piece not in ranks:
-            assert B.merge_ranks([b"a", piece, b"cab"], B.Vocabulary(ranks))[1] == [ranks[p] for p in parts]
+            packed = B.merge_ranks([b"a", piece, b"cab"], B.Vocabulary(ranks))[1]
+            assert np.frombuffer(packed, np.int32).tolist() == [ranks[p] for p in parts]
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 2000])
