@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +65,18 @@ def ingest_lag_quantiles(edits: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return (edits.groupBy("wiki").agg(F.count(F.lit(1)).alias("edits"), q.alias("q"))
             .select("wiki", "edits", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                     F.col("q")[2].alias("p99")))
+
+
+def stored_key_violations(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Key values that several rows of a stored table share. ``tables`` maps
+    a name to a table and its key columns, the time first. ``versions`` counts
+    the different rows of a key: 1 means exact copies only. Rows are first
+    reduced to distinct ones with their count, so a much-repeated key stays small."""
+    found = []
+    for name, (table, key) in tables.items():
+        rows = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_rows"))
+        keys = rows.groupBy(*key).agg(F.sum("_rows").alias("stored_rows"), F.count(F.lit(1)).alias("versions"))
+        text = [(F.col(c) if c in key else F.lit(None).cast("string")).alias(c) for c in ("title", "wiki")]
+        found.append(keys.where("stored_rows > 1").select(
+            F.lit(name).alias("table_name"), F.col(key[0]).alias("key_time"), *text, "stored_rows", "versions"))
+    return reduce(DataFrame.unionByName, found)

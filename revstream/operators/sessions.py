@@ -36,3 +36,15 @@ def chained_sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap_minu
     chained = local.withColumn("_new", F.when(latest.isNull() | (F.col("_start") > latest + gap), 1).otherwise(0))
     numbered = chained.withColumn("_chain", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(*keys, "_chain").agg(*merge_aggs).drop("_chain")
+
+
+def returning_editors(edits: DataFrame) -> DataFrame:
+    """Per wiki and UTC date: named human editors, how many never edited
+    there before and how many also did the day before. Edits are reduced to one row per
+    editor and day first, so an editor's window holds no more rows than days."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
+    days = edits.where("not is_bot and user_name <> ''").select("wiki", "user_name", day.alias("edit_date")).distinct()
+    last = F.lag("edit_date").over(Window.partitionBy("wiki", "user_name").orderBy("edit_date"))
+    return (days.withColumn("last", last).groupBy("wiki", "edit_date")
+            .agg(F.count(F.lit(1)).alias("active_editors"), F.count_if(F.col("last").isNull()).alias("new_editors"),
+                 F.count_if(F.datediff("edit_date", "last") == 1).alias("returning_editors")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revstream import functions as RF
 from revstream.catalog import read_table
-from revstream.operators import approx, merge, quality, reports, rollups, spikes
+from revstream.operators import approx, merge, quality, reports, rollups, sessions, spikes
 from revstream.schemas import MINUTE_STATS_COLS
 from revstream.plans import DEFAULT_AS_OF
 from revstream.session import new_run_dir
@@ -192,3 +192,14 @@ def editor_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30)
 
 def edit_rate_trend(spark: SparkSession, tables_dir: str, window_minutes: int = 15) -> DataFrame:
     return rollups.edit_rate_trend(_edits(spark, tables_dir), window_minutes)
+
+
+def returning_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.returning_editors(_edits(spark, tables_dir))
+
+
+def stored_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys to mend before the stored tables go to a database that enforces them."""
+    keys = {"minute_stats": ["window_start"], "article_counts": ["window_start", "title", "wiki"],
+            "spike_alerts": ["detected_at", "title", "wiki"]}
+    return quality.stored_key_violations({name: (read_table(spark, tables_dir, name), key) for name, key in keys.items()})

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revstream import functions as RF
-from revstream.operators import reports
+from revstream.operators import quality, reports, sessions
 from revstream.plans import dashboard, messages, streams
 from revstream.schemas import MINUTE_STATS
 from revstream.session import new_run_dir, work_root
@@ -112,3 +112,20 @@ def test_work_folder(spark):
 
 def test_minute_stats_schema(spark, folders):
     assert streams.stream_minute_stats(spark, folders[1]).schema == MINUTE_STATS
+
+
+def test_returning_editors(spark):
+    # Made-up editors: A edits on three days with a gap, B once, besides a bot and an edit without a name.
+    rows = [("w", "A", 0, False), ("w", "A", 0, False), ("w", "A", 1, False), ("w", "A", 3, False), ("w", "B", 1, False),
+            ("w", "bot", 1, True), ("w", "", 1, False), ("w", None, 1, False), ("v", "A", 1, False)]
+    edits = spark.createDataFrame([(w, u, NOON + timedelta(days=d), b) for w, u, d, b in rows],
+                                  "wiki string, user_name string, event_time timestamp, is_bot boolean")
+    got = {(r.wiki, r.edit_date.day): tuple(r)[2:] for r in sessions.returning_editors(edits).collect()}
+    assert got == {("w", 8): (1, 1, 0), ("w", 9): (2, 1, 1), ("w", 11): (1, 0, 0), ("v", 9): (1, 1, 0)}
+
+
+def test_stored_key_violations(spark):
+    rows = [(NOON, "a", "w", 1), (NOON, "a", "w", 1), (NOON, "b", "w", 1), (NOON, "b", "w", None), (NOON, "b", "w", None), (NOON, "c", "w", 1)]
+    counts = spark.createDataFrame(rows, "window_start timestamp, title string, wiki string, edits int")
+    found = quality.stored_key_violations({"counts": (counts, ["window_start", "title", "wiki"])})
+    assert sorted((r.title, r.stored_rows, r.versions) for r in found.collect()) == [("a", 2, 1), ("b", 3, 2)]
