@@ -1,6 +1,6 @@
 """Licence notices and their inheritance along paths."""
 
-from revstream.llm.license_scan import NOTICES, scan_licenses
+from revstream.llm.license_scan import NOTICES, license_texts, scan_licenses
 
 APACHE = "Licensed under the Apache License, Version 2.0 (the \"License\");"
 
@@ -26,3 +26,28 @@ def test_notices_and_inheritance(spark):
 def test_every_notice_finds_itself(spark):
     df = spark.createDataFrame([(str(i), f"Some words. {text}. More words.") for i, (_, text) in enumerate(NOTICES)], "path string, text string")
     assert {r.path: r.own_license for r in scan_licenses(df).collect()} == {str(i): name for i, (name, _) in enumerate(NOTICES)}
+
+
+def test_near_misses_get_their_own_licence(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    # Headers made up for the test after the usual wording.
+    headers = [
+        ("GPL-2.0", gnu.format("General Public License", "2")), ("GPL-3.0", gnu.format("General Public License", "3")),
+        ("LGPL-2.1", gnu.format("Lesser General Public License", "2.1")), ("LGPL-3.0", gnu.format("Lesser General Public License", "3")),
+        ("AGPL-3.0", gnu.format("Affero General Public License", "3")),
+        ("GPL-2.0", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+        ("MPL-1.1", 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file '
+                    "except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"),
+        ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("CC-BY-3.0", "Licensed under CC BY 3.0."), ("Apache-1.1", "Licensed under the Apache License, Version 1.1")]
+    df = spark.createDataFrame([(str(i), f"# {text}\nx = 1") for i, (_, text) in enumerate(headers)], "path string, text string")
+    assert {r.path: r.own_license for r in scan_licenses(df).collect()} == {str(i): name for i, (name, _) in enumerate(headers)}
+
+
+def test_licence_files_get_the_licence_of_their_text(spark):
+    texts = dict(license_texts())
+    assert {"GPL-2.0", "LGPL-2.1", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"} <= set(texts)
+    # The author is made up for the test.
+    rows = [(f"{name}/COPYING", f"Copyright (c) 2020 Some Author\n\n{text}") for name, text in texts.items()]
+    df = spark.createDataFrame(rows + [(f"{name}/src/x.py", "x = 1") for name in texts], "path string, text string")
+    assert {(r.path.split("/")[0], r.license) for r in scan_licenses(df).collect()} == {(name, name) for name in texts}
