@@ -43,3 +43,16 @@ def test_held_out_accuracy(spark, data_root):
     found = L.with_language(docs.where(held), model)
     right, kept = found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.avg(F.col("accepted").cast("int"))).first()
     assert right > 0.96 and kept > 0.98
+
+
+def test_languages_not_learned_are_rejected(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where(F.size(F.split("text", " ")) >= 20)
+    for left_out in ("en", "fr"):
+        found = L.with_language(docs, L.learn_languages(docs.where(F.col("lang") != left_out)))
+        kept = {r.unknown: r.kept for r in found.groupBy((F.col("lang") == left_out).alias("unknown"))
+                .agg(F.avg(F.col("accepted").cast("int")).alias("kept")).collect()}
+        assert kept[True] < 0.15 and kept[False] > 0.95
+    # Random letters, made up for the test.
+    rng = random.Random(4)
+    letters = [(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 10))) for _ in range(n)),) for n in (60, 200, 800, 5000)]
+    assert not any(r.accepted for r in L.with_language(spark.createDataFrame(letters, "text string"), L.learn_languages(docs)).collect())
