@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revstream import functions as RF
 from revstream.catalog import read_table
 from revstream.operators import merge, rollups, spikes
 from revstream.operators.running import running_total
@@ -53,13 +52,13 @@ def polled_article_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def poll_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted changes per response and the running total in (polled_at,
-    response_id) order; the running sum is chunked by poll date."""
+    response_id) order; the running sum is chunked by poll minute."""
     responses = _responses(spark, tables_dir).select("response_id", "polled_at", "language")
     accepted = kept_changes(spark, tables_dir).groupBy("response_id").agg(
         F.count(F.lit(1)).alias("accepted"))
     per_response = (responses.join(accepted, "response_id", "left")
                     .withColumn("accepted", F.coalesce("accepted", F.lit(0)).cast("long")))
-    return running_total(per_response, ["polled_at", "response_id"], RF.utc_date("polled_at"),
+    return running_total(per_response, ["polled_at", "response_id"], F.floor(F.unix_seconds("polled_at") / F.lit(60)),
                          "accepted", "running_total").select(
         "response_id", "polled_at", "language", "accepted", "running_total")
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from revstream.plans import dashboard, edits, messages
+from revstream.plans import dashboard, edits, messages, poll
 
 
 def plan_text(df):
@@ -82,3 +82,17 @@ def test_trailing_prunes_date_partitions(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2025-03-09", plan_text(recent))
     want = reports.language_breakdown(log, as_of).collect()
     assert recent.collect() == want
+
+
+def test_running_total_of_responses_is_spread_by_minute(spark, small_dir, monkeypatch):
+    chunks, running_total = [], poll.running_total
+
+    def spy(df, order_cols, chunk, *args):
+        minutes = df.selectExpr("date_trunc('minute', polled_at)").distinct().count()
+        chunks.append((df.select(chunk).distinct().count(), minutes))
+        return running_total(df, order_cols, chunk, *args)
+
+    monkeypatch.setattr(poll, "running_total", spy)
+    poll.poll_ingest_counts(spark, small_dir)
+    (found, minutes), = chunks
+    assert found == minutes > 2
