@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revstream.catalog import read_table
-from revstream.llm import (byte_bpe, decontamination, html_text, language_id, near_duplicates as duplicates, quality_rules, token_store,
-                           toxicity)
+from revstream.llm import (byte_bpe, byte_counts, decontamination, filter_audit, html_text, language_id, merkle, near_duplicates as duplicates,
+                           quality_rules, token_store, toxicity, warc)
+from revstream.llm.scratch import Scratch
 from revstream.session import new_run_dir
 
 # The id that ends each document of a token store.
@@ -84,3 +85,42 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = labels.where(~held_out()).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(toxicity.FIT_ROWS)
     model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, model).withColumn("held_out", held_out()).select("doc_id", "held_out", "score", "predicted")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, in every order
+    they could run: A short texts, B few distinct words, C many capitals,
+    D code symbols, E copies of documents with smaller ids."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_key"), "text")
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good_lost"), F.max(F.col("toxic") == 1).alias("toxic_lost"))
+    filters = {"A": F.col("n_words") < 200, "B": 100 * F.col("n_distinct_words") < 50 * F.col("n_words"),
+               "C": 100 * F.col("n_capitals") > 3 * F.col("n_chars"), "D": F.col("n_symbols") > 0}
+    losses = ("good_lost", "toxic_lost")
+    counts = filter_audit.failure_counts(byte_counts.with_byte_counts(docs).join(labels, "doc_id", "left"), filters, "E",
+                                         losses={name: F.col(name) for name in losses})
+    return filter_audit.filter_orders(counts, "ABCDE", losses)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents by source, checked against texts
+    of which one in five had its capitals changed after the manifest was made."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def leaf(text: F.Column) -> F.Column:
+        return merkle.row_digest("doc_id", "source", "lang", "n_chars", text)
+
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, leaf(F.translate("text", capitals, capitals.lower())))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", leaf(F.col("text")).alias("leaf"), changed.alias("changed"))
+    found = merkle.build_manifest(docs, "source", "doc_id", "leaf", Scratch(spark, "manifest"), ["changed"])
+    found = found.withColumn("folded_root", merkle.fold(F.coalesce("changed", "leaf"), "proof"))
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.digest(merkle.proof_text("proof")).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and describe each record as read back."""
+    path = new_run_dir(spark, "warc")
+    warc.write_warc(read_table(spark, tables_dir, "pages"), path, Scratch(spark, "warc_tables"))
+    return warc.read_warc(spark, path, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
