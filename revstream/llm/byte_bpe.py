@@ -186,12 +186,37 @@ def encode_text(text: str | Column, rank_file: str) -> Column:
     return F.arrow_udf(encode, "array<int>")(text)
 
 
+def encode_checked(text: str | Column, rank_file: str) -> Column:
+    """Token ids of a text column and whether they decode to its exact text:
+    struct<ids: array<int>, intact: boolean>. One pass in one set of workers;
+    otherwise as ``encode_text``."""
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode_slice, token = _encoder(rank_file, SPLIT_PATTERN), _tokens(rank_file)
+        for texts in batches:
+            ids, intact = [pa.array([], pa.list_(pa.int32()))], []
+            for first, packed in encoded_slices(texts, encode_slice):
+                ids.append(id_lists(packed))
+                intact += [b"".join(map(token, np.frombuffer(found, np.int32).tolist())) == (texts[first + i].as_py() or "").encode()
+                           for i, found in enumerate(packed)]
+            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.array(intact, pa.bool_())], ["ids", "intact"])
+
+    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(encode, "ids array<int>, intact boolean")(text)
+
+
+@lru_cache(maxsize=2)
+def _tokens(rank_file: str) -> Callable[[int], bytes]:
+    """A lookup of the bytes of an id."""
+    return {rank: piece for piece, rank in _vocabulary(rank_file).ranks.items()}.__getitem__
+
+
 def decode_ids(ids: str | Column, rank_file: str) -> Column:
     """The bytes (binary) that a column of token ids stands for; null gives
     null. An id outside the vocabulary, or null, fails the query."""
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: piece for piece, rank in _vocabulary(rank_file).ranks.items()}.__getitem__
+        token = _tokens(rank_file)
         for lists in batches:
             yield pa.array([None if row is None else b"".join(map(token, row)) for row in _rows(lists)], pa.binary())
 
