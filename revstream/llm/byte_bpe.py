@@ -156,6 +156,7 @@ def _encoder(rank_file: str, pattern: str) -> Callable[[list[str]], list[bytes]]
 
     def encode(texts: list[str]) -> list[bytes]:
         split = [find(text) for text in texts]
+        known.make_room()
         missing = known.unknown(set().union(*split))
         coded = [piece.encode() for piece in missing]
         whole = [vocabulary.ranks.get(piece) for piece in coded]

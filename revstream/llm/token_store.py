@@ -19,19 +19,22 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from revstream.llm.token_units import MOST_UNITS, UnitEncoder, encoded_slices
+from revstream.llm.token_units import MOST_UNITS, UnitEncoder
 
 BLOCK_BYTES = 1 << 20
 # The dictionary is trained on about so many documents, of each so many ids at most.
 TRAINING_DOCS, TRAINING_IDS = 2000, 4096
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
+# Texts encoded at a time.
+SLICE_BYTES = 1 << 22
 
 _BLOCKS = ("shard int, shard_start long, first_id long, last_id long, dictionary_hash string, "
            "ids array<long>, n_tokens array<int>, ends array<int>, frames binary")
@@ -69,10 +72,18 @@ def _encoder(tokenizer_json: str) -> UnitEncoder:
 
 def _serialized(texts: pa.Array, tokenizer_json: str, end_id: int, width: int) -> Iterator[tuple[int, bytes]]:
     """Number of ids and the ids as integers of ``width`` bytes, the end id included."""
-    for _, packed in encoded_slices(texts, _encoder(tokenizer_json).encode):
-        for ids in packed:
-            ids = np.append(np.frombuffer(ids, np.uint32), np.uint32(end_id))
-            yield len(ids), ids.astype(f"<u{width}").tobytes()
+    encode, end = _encoder(tokenizer_json).encode, end_id.to_bytes(width, "little")
+    texts = texts.cast(pa.large_string()).fill_null("").cast(pa.large_binary())
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+    first = 0
+    while first < len(texts):
+        done = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
+        ids, starts = encode(texts[first:last])
+        packed, bounds = ids.astype(f"<u{width}").tobytes(), (starts * width).tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            yield (b - a) // width + 1, packed[a:b] + end
+        first = last
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
