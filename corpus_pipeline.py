@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before kept. ``run`` writes every
 stage's result to the shared work folder and reads it back, so a lost executor
 never costs more than the stage at hand.
+
+Null and empty texts have no language, so the first stage removes them. Nulls
+in other columns don't matter. Rows that repeat an id count as one document:
+they stay or go together. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -46,9 +50,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     The vocabulary is read from the folder in the environment variable TOKENIZER_DIR.
     """
     rank_file = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode_text("text", rank_file).alias("ids"))
-    intact = byte_bpe.decode_ids("ids", rank_file) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", intact.alias("intact"))
+    # One UDF does both, as Spark keeps separate Python workers for each.
+    encoded = docs.select("doc_id", "lang", "source", byte_bpe.encode_checked("text", rank_file).alias("found"))
+    return encoded.select("doc_id", "lang", "source", F.size("found.ids").alias("n_tokens"), "found.ids", "found.intact")
 
 
 STAGES = [
