@@ -117,7 +117,7 @@ def poll_ingest_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_poll_article_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = run_poll_ingest(spark, tables_dir)
-    return _or_empty(read_keyed(spark, f"{target}/{poll_ingest.ARTICLE_COUNTS}"), spark, ARTICLE_COUNTS).select(
+    return _or_empty(poll_ingest.read_stored(spark, target, poll_ingest.ARTICLE_COUNTS), spark, ARTICLE_COUNTS).select(
         "window_start", "window_minutes", "title", "wiki", "edit_count", "is_spike")
 
 

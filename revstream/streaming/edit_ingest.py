@@ -13,9 +13,8 @@ it was; the checkpoint makes a restart resume where the last run stopped.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,10 +25,9 @@ from revstream.schemas import SPIKE_ALERTS as SPIKE_ALERTS_SCHEMA
 from revstream.sources import change_feed as CF
 from revstream.sources import edit_messages as EM
 from revstream.sources.sinks import write_batch
-from revstream.streaming.tables import read_batches, replace_by_key
+from revstream.streaming.tables import DayChange, read_batches, read_hours, read_keyed, touched_hours, upsert, write_by_hour
 
 EDITS, ARTICLE_COUNTS, SPIKE_ALERTS, MINUTE_STATS = "edits", "article_counts", "spike_alerts", "minute_stats"
-HOUR = 3600
 
 
 def valid_message_edits(records: DataFrame) -> DataFrame:
@@ -48,14 +46,13 @@ def valid_feed_edits(lines: DataFrame) -> DataFrame:
 
 def store_batch_edits(batch: DataFrame, target: str, batch_id: int, ids: Sequence[str],
                       extra: Sequence[str] = ()) -> None:
-    rows = batch.select(*ids, *extra, *EDIT_FIELDS,
-                        RF.utc_date("event_time").alias("event_date"),
-                        F.current_timestamp().alias("ingested_at"))
-    write_batch(rows, f"{target}/{EDITS}", batch_id, ("event_date",))
+    rows = batch.select(*ids, *extra, *EDIT_FIELDS, F.current_timestamp().alias("ingested_at"))
+    write_by_hour(rows, f"{target}/{EDITS}", batch_id, "event_time")
 
 
 def store_batch_rollups(spark: SparkSession, batch: DataFrame, target: str, batch_id: int,
-                        order: Sequence[str], baseline_minutes: int | None = None) -> None:
+                        order: Sequence[str], baseline_minutes: int | None = None) -> list[int]:
+    """Store the batch's rollups; returns the hours since the epoch that its edits fall in."""
     counts = (batch.groupBy(*rollups.ARTICLE)
               .agg(F.min("event_time").alias("window_start"), F.count(F.lit(1)).alias("edit_count"))
               .select("window_start", F.lit(rollups.BATCH_WINDOW_LABEL).alias("window_minutes"),
@@ -75,7 +72,7 @@ def store_batch_rollups(spark: SparkSession, batch: DataFrame, target: str, batc
         F.lit(True).alias("is_active"))
     write_batch(alerts, f"{target}/{SPIKE_ALERTS}", batch_id)
     counts.unpersist()
-    refresh_minutes(spark, batch, target, order)
+    return refresh_minutes(spark, batch, target, batch_id, order)
 
 
 def with_stored_baseline(spark: SparkSession, flagged: DataFrame, target: str, minutes: int) -> DataFrame:
@@ -83,22 +80,18 @@ def with_stored_baseline(spark: SparkSession, flagged: DataFrame, target: str, m
     its first edit in this batch, divided by ``minutes``) and spike_ratio
     (the batch count over it, null when 0) to flagged article counts.
 
-    Only flagged articles are looked up, in the stored edits of the dates and
-    time range the look-back covers; edits of this batch start at or after
+    Only flagged articles are looked up, in the stored edits of the hours
+    the look-back covers; edits of this batch start at or after
     the window, and later batches are not stored yet when a batch is
     replayed, so the result does not change on replay.
     """
     span = F.make_dt_interval(mins=F.lit(minutes))
     keys = flagged.select(*rollups.ARTICLE, "window_start")
-    lo, hi, first_day, last_day = keys.agg(
-        F.min(F.col("window_start") - span), F.max("window_start"),
-        RF.utc_date(F.min(F.col("window_start") - span)), RF.utc_date(F.max("window_start"))).collect()[0]
-    if lo is None:
+    hours = touched_hours(keys, *[F.col("window_start") - F.make_dt_interval(mins=F.lit(m)) for m in (*range(0, minutes, 60), minutes)])
+    if not hours:
         return flagged.withColumn("baseline_avg", F.lit(None).cast("double")).withColumn(
             "spike_ratio", F.lit(None).cast("double"))
-    stored = (spark.read.parquet(f"{target}/{EDITS}")
-              .filter((F.col("event_date") >= F.lit(first_day)) & (F.col("event_date") <= F.lit(last_day)))
-              .filter((F.col("event_time") >= F.lit(lo)) & (F.col("event_time") < F.lit(hi)))
+    stored = (read_hours(spark, f"{target}/{EDITS}", hours)
               .select(*rollups.ARTICLE, F.col("event_time").alias("_t")))
     before = (keys.join(stored, list(rollups.ARTICLE))
               .filter((F.col("_t") >= F.col("window_start") - span) & (F.col("_t") < F.col("window_start")))
@@ -111,38 +104,15 @@ def with_stored_baseline(spark: SparkSession, flagged: DataFrame, target: str, m
     return out
 
 
-def touched_spans(touched: DataFrame, minute_col: str = "_minute") -> tuple[list, list]:
-    """UTC dates of a batch's touched minutes, and the runs of hours they fall in, as
-    (start, end) in epoch seconds."""
-    hours = touched.select(F.unix_seconds(RF.hour_floor(minute_col)).alias("hour"), RF.utc_date(minute_col).alias("date")).distinct().collect()
-    spans: list = []
-    for hour in sorted({row.hour for row in hours}):
-        if spans and spans[-1][1] == hour:
-            spans[-1] = (spans[-1][0], hour + HOUR)
-        else:
-            spans.append((hour, hour + HOUR))
-    return sorted({row.date for row in hours}), spans
-
-
-def stored_in_spans(spark: SparkSession, path: str, dates: list, spans: list) -> DataFrame:
-    """Stored edits of the touched dates and hours: the date filter prunes
-    partitions, the hours skip files and row groups by their statistics. A
-    late record adds its own hour, not the hours between."""
-    inside = [(F.col("event_time") >= F.timestamp_seconds(F.lit(start))) & (F.col("event_time") < F.timestamp_seconds(F.lit(end))) for start, end in spans]
-    return spark.read.parquet(path).filter(F.col("event_date").isin(dates)).filter(reduce(Column.__or__, inside))
-
-
-def refresh_minutes(spark: SparkSession, batch: DataFrame, target: str, order: Sequence[str]) -> None:
-    """Recompute the minutes the batch touched from all stored edits."""
+def refresh_minutes(spark: SparkSession, batch: DataFrame, target: str, batch_id: int, order: Sequence[str]) -> list[int]:
+    """Recompute the minutes the batch touched from all stored edits; returns the hours they lie in."""
     touched = batch.select(RF.minute_floor("event_time").alias("_minute")).distinct()
-    dates, spans = touched_spans(touched)
-    if not spans:
-        return
-    stored = (stored_in_spans(spark, f"{target}/{EDITS}", dates, spans)
+    hours = touched_hours(touched, "_minute")
+    stored = (read_hours(spark, f"{target}/{EDITS}", hours)
               .withColumn("_minute", RF.minute_floor("event_time"))
               .join(touched, "_minute", "left_semi"))
-    stats = rollups.minute_stats(stored, order).select(*MINUTE_STATS_COLS)
-    replace_by_key(spark, f"{target}/{MINUTE_STATS}", stats, ["window_start"], "window_start", dates)
+    upsert(f"{target}/{MINUTE_STATS}", rollups.minute_stats(stored, order).select(*MINUTE_STATS_COLS), batch_id, "window_start")
+    return hours
 
 
 def edit_batch_writer(target: str, ids: Sequence[str], order: Sequence[str], extra: Sequence[str] = (),
@@ -152,6 +122,8 @@ def edit_batch_writer(target: str, ids: Sequence[str], order: Sequence[str], ext
     alerts carry the article's baseline over that look-back and the ratio to
     it; without, both are null."""
     extra = [*extra, *[c for c in order if c not in ids and c not in extra]]
+    day_change = DayChange()
+
     def process(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         batch = batch_df.persist()
@@ -159,7 +131,8 @@ def edit_batch_writer(target: str, ids: Sequence[str], order: Sequence[str], ext
             if batch.isEmpty():
                 return
             store_batch_edits(batch, target, batch_id, ids, extra)
-            store_batch_rollups(spark, batch, target, batch_id, order, baseline_minutes)
+            hours = store_batch_rollups(spark, batch, target, batch_id, order, baseline_minutes)
+            day_change.merge(spark, {f"{target}/{MINUTE_STATS}": ["window_start"]}, hours, batch_id)
         finally:
             batch.unpersist()
     return process
@@ -190,5 +163,7 @@ STORED_SCHEMAS = {SPIKE_ALERTS: SPIKE_ALERTS_SCHEMA}
 
 def read_stored(spark: SparkSession, target: str, table: str) -> DataFrame | None:
     """A table the job wrote, without bookkeeping columns; None before its first write."""
+    if table == MINUTE_STATS:
+        return read_keyed(spark, f"{target}/{table}")
     stored = read_batches(spark, f"{target}/{table}", STORED_SCHEMAS.get(table))
-    return None if stored is None else stored.drop("batch_id", "part_date")
+    return None if stored is None else stored.drop("batch_id", "event_date", "event_hour")

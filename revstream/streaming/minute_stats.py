@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revstream import functions as RF
 from revstream.schemas import MINUTE_STATS_COLS
-from revstream.streaming.tables import replace_by_key
+from revstream.streaming.tables import DayChange, touched_hours, upsert
 
 
 def streaming_minute_stats(edits: DataFrame, order: Sequence[str], watermark: str | None = None) -> DataFrame:
@@ -45,13 +45,17 @@ def start_minute_stats(edits: DataFrame, target: str, order: Sequence[str], wate
                        trigger: dict | None = None, checkpoint: str | None = None) -> StreamingQuery:
     """Maintain ``<target>/minute_stats`` (one row per minute) from a stream
     of valid edits."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    table, day_change = f"{target}/minute_stats", DayChange()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*MINUTE_STATS_COLS).persist()  # else each use would run the aggregation again
         try:
-            replace_by_key(batch.sparkSession, f"{target}/minute_stats", rows, ["window_start"], "window_start")
+            upsert(table, rows, batch_id, "window_start")
+            if hours := touched_hours(rows, "window_start"):
+                day_change.merge(batch.sparkSession, {table: ["window_start"]}, hours, batch_id)
         finally:
             rows.unpersist()
     return (streaming_minute_stats(edits, order, watermark).writeStream.outputMode("update")
-            .foreachBatch(upsert)
+            .foreachBatch(store)
             .option("checkpointLocation", checkpoint or f"{target}/_checkpoint_minute_stats")
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())

@@ -3,7 +3,7 @@
 Per micro-batch of responses it keeps the first sighting of each change
 (within the batch by poll time, response and position; across batches by
 an anti-join against the keys that earlier batches stored, which are
-partitioned by the date of the change itself, so a batch reads the dates of
+partitioned by the hour of the change itself, so a batch reads the hours of
 its own changes and nothing is ever forgotten), stores the kept changes as edits, recomputes the
 poll-path minute counters and per-minute article counts of every minute
 the batch touched from the stored edits, and inserts alerts whose key is
@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from revstream import functions as RF
 from revstream.operators import rollups, spikes
@@ -25,34 +24,28 @@ from revstream.schemas import ARTICLE_COUNT_COLS, MINUTE_STATS_COLS, SPIKE_ALERT
 from revstream.schemas import SPIKE_ALERTS as SPIKE_ALERTS_SCHEMA
 from revstream.sources import poll as P
 from revstream.sources.sinks import write_batch
-from revstream.streaming.edit_ingest import stored_in_spans, touched_spans
-from revstream.streaming.tables import read_batches, replace_by_key
+from revstream.streaming.tables import DayChange, read_batches, read_folders, read_hours, read_keyed, touched_hours, upsert, write_by_hour
 
 EDITS, ARTICLE_COUNTS, SPIKE_ALERTS, MINUTE_STATS = "edits", "article_counts", "spike_alerts", "minute_stats"
 SEEN_CHANGES = "seen_changes"
 KEY_COLS = ("key_language", "key_title", "key_timestamp")
-SEEN_SCHEMA = StructType([StructField(c, StringType()) for c in (*KEY_COLS, "key_date")])
+ARTICLE_MINUTE = ("window_start", "title", "wiki")
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int, schema=None) -> DataFrame | None:
-    stored = read_batches(spark, path, schema)
-    return None if stored is None else stored.filter(F.col("batch_id") < batch_id)
-
-
-def _key_date(timestamp: str) -> Column:
-    """Date part of a change's own time text; one value for all other texts.
-    Equal keys have equal dates."""
-    return F.coalesce(F.nullif(F.regexp_extract(timestamp, r"^\d{4}-\d{2}-\d{2}", 0), F.lit("")), F.lit("none"))
+def _key_hour(timestamp: str) -> Column:
+    """The hour in a change's own time text; one value for all other texts.
+    Equal keys have equal hours."""
+    return F.coalesce(F.nullif(F.regexp_extract(timestamp, r"^\d{4}-\d{2}-\d{2}T\d{2}", 0), F.lit("")), F.lit("none"))
 
 
 def new_sightings(spark: SparkSession, changes: DataFrame, target: str, batch_id: int) -> DataFrame:
     """First sightings in this batch of keys that no earlier batch stored."""
     first = P.dedupe_changes(changes)
-    stored = _earlier(spark, f"{target}/{SEEN_CHANGES}", batch_id, SEEN_SCHEMA)
+    hours = [row[0] for row in changes.select(_key_hour("timestamp")).distinct().collect()]
+    stored = read_folders(spark, f"{target}/{SEEN_CHANGES}", [f"key_hour={hour}" for hour in hours])
     if stored is None:
         return first
-    dates = [row[0] for row in changes.select(_key_date("timestamp")).distinct().collect()]
-    seen = stored.filter(F.col("key_date").isin(dates)).select(*KEY_COLS)
+    seen = stored.where(F.col("batch_id") < batch_id).select(*KEY_COLS)
     cond = [first[k].eqNullSafe(seen[s]) for k, s in zip(P.CHANGE_KEY, KEY_COLS)]
     return first.join(seen, cond, "left_anti")
 
@@ -61,47 +54,42 @@ def store_kept_edits(fresh: DataFrame, target: str, batch_id: int) -> DataFrame:
     """Store the batch's new sightings as edits, with their change key;
     returns the kept edits."""
     kept = P.normalize_polled(fresh, [F.col(k).alias(c) for k, c in zip(P.CHANGE_KEY, KEY_COLS)])
-    rows = kept.withColumn("event_date", RF.utc_date("event_time")).withColumn(
-        "ingested_at", F.current_timestamp())
-    write_batch(rows, f"{target}/{EDITS}", batch_id, ("event_date",))
-    keys = kept.select(*KEY_COLS).withColumn("key_date", _key_date("key_timestamp"))
-    write_batch(keys, f"{target}/{SEEN_CHANGES}", batch_id, ("key_date",))
+    write_by_hour(kept.withColumn("ingested_at", F.current_timestamp()), f"{target}/{EDITS}", batch_id, "event_time")
+    keys = kept.select(*KEY_COLS).withColumn("key_hour", _key_hour("key_timestamp"))
+    write_batch(keys, f"{target}/{SEEN_CHANGES}", batch_id, ("key_hour",))
     return kept
 
 
-def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, batch_id: int) -> None:
+def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, batch_id: int) -> list[int]:
+    """Store a batch of changes; returns the hours since the epoch of those kept."""
     fresh = new_sightings(spark, changes, target, batch_id).persist()
     touched = None
     try:
         if fresh.isEmpty():
-            return
+            return []
         kept = store_kept_edits(fresh, target, batch_id)
 
         touched = kept.select(RF.minute_floor("event_time").alias("window_start"), "title", "wiki") \
             .distinct().persist()
-        dates, spans = touched_spans(touched, "window_start")
-        stored = (stored_in_spans(spark, f"{target}/{EDITS}", dates, spans)
+        hours = touched_hours(touched, "window_start")
+        stored = (read_hours(spark, f"{target}/{EDITS}", hours)
                   .filter(F.col("batch_id") <= batch_id)
                   .withColumn("window_start", RF.minute_floor("event_time")))
         in_minutes = stored.join(touched.select("window_start").distinct(), "window_start", "left_semi")
-        replace_by_key(spark, f"{target}/{MINUTE_STATS}",
-                       rollups.polled_minute_stats(in_minutes).select(*MINUTE_STATS_COLS),
-                       ["window_start"], "window_start", dates)
-        in_articles = stored.join(touched.select("window_start", "title", "wiki"),
-                                  ["window_start", "title", "wiki"], "left_semi")
-        counts = (rollups.minute_article_counts(in_articles).withColumn("window_minutes", F.lit(1))
-                  .select(*ARTICLE_COUNT_COLS))
-        replace_by_key(spark, f"{target}/{ARTICLE_COUNTS}", counts, ["window_start", "title", "wiki"],
-                       "window_start", dates)
+        upsert(f"{target}/{MINUTE_STATS}", rollups.polled_minute_stats(in_minutes).select(*MINUTE_STATS_COLS), batch_id, "window_start")
+        in_articles = stored.join(touched, list(ARTICLE_MINUTE), "left_semi")
+        counts = rollups.minute_article_counts(in_articles).withColumn("window_minutes", F.lit(1)).select(*ARTICLE_COUNT_COLS)
+        upsert(f"{target}/{ARTICLE_COUNTS}", counts, batch_id, "window_start")
 
         prior = (in_articles.filter(F.col("batch_id") < batch_id)
                  .groupBy("window_start", "title", "wiki").agg(F.count(F.lit(1)).alias("prior_count")))
         alerts = spikes.polled_spike_alerts(kept, prior=prior).select(*SPIKE_ALERT_COLS)
-        earlier = _earlier(spark, f"{target}/{SPIKE_ALERTS}", batch_id, SPIKE_ALERTS_SCHEMA)
+        earlier = read_hours(spark, f"{target}/{SPIKE_ALERTS}", hours)
         if earlier is not None:
-            alerts = alerts.join(earlier.select("detected_at", "title", "wiki"),
+            alerts = alerts.join(earlier.where(F.col("batch_id") < batch_id).select("detected_at", "title", "wiki"),
                                  ["detected_at", "title", "wiki"], "left_anti")
-        write_batch(alerts.select(*SPIKE_ALERT_COLS), f"{target}/{SPIKE_ALERTS}", batch_id)
+        write_by_hour(alerts.select(*SPIKE_ALERT_COLS), f"{target}/{SPIKE_ALERTS}", batch_id, "detected_at")
+        return hours
     finally:
         if touched is not None:
             touched.unpersist()
@@ -109,8 +97,13 @@ def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, bat
 
 
 def poll_batch_writer(target: str):
+    day_change = DayChange()
+    keyed = {f"{target}/{MINUTE_STATS}": ["window_start"], f"{target}/{ARTICLE_COUNTS}": ARTICLE_MINUTE}
+
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        process_poll_batch(batch_df.sparkSession, batch_df, target, batch_id)
+        hours = process_poll_batch(batch_df.sparkSession, batch_df, target, batch_id)
+        if hours:
+            day_change.merge(batch_df.sparkSession, keyed, hours, batch_id)
     return process
 
 
@@ -129,5 +122,7 @@ def start_poll_ingest(responses: DataFrame, target: str, trigger: dict | None =
 
 def read_stored(spark: SparkSession, target: str, table: str) -> DataFrame | None:
     """A table the job wrote, without bookkeeping columns; None before its first write."""
+    if table in (MINUTE_STATS, ARTICLE_COUNTS):
+        return read_keyed(spark, f"{target}/{table}", ["window_start"] if table == MINUTE_STATS else ARTICLE_MINUTE)
     stored = read_batches(spark, f"{target}/{table}", SPIKE_ALERTS_SCHEMA if table == SPIKE_ALERTS else None)
-    return None if stored is None else stored.drop("batch_id", "part_date")
+    return None if stored is None else stored.drop("batch_id", "event_date", "event_hour")

@@ -13,7 +13,7 @@ from revstream.schemas import MINUTE_STATS
 from revstream.session import new_run_dir, work_root
 from revstream.sources import change_feed as CF
 from revstream.sources import edit_messages as EM
-from revstream.streaming import edit_ingest, poll_ingest
+from revstream.streaming import poll_ingest, tables
 from revstream.streaming.sources import BROKER_RECORD, FEED_LINE, POLL_RESPONSE, read_landed
 
 NOON = datetime(2025, 3, 8, 12, tzinfo=timezone.utc)
@@ -101,8 +101,8 @@ def test_a_change_is_remembered_for_good(spark):
 
 def test_late_records_add_only_their_own_hour(spark):
     touched = spark.createDataFrame([(NOON,), (NOON + timedelta(minutes=61),), (NOON - timedelta(hours=6),)], "_minute timestamp")
-    noon = int(NOON.timestamp())
-    assert edit_ingest.touched_spans(touched)[1] == [(noon - 6 * 3600, noon - 5 * 3600), (noon, noon + 2 * 3600)]
+    noon = int(NOON.timestamp()) // 3600
+    assert tables.touched_hours(touched, "_minute") == [noon - 6, noon, noon + 1]
 
 
 def test_work_folder(spark):

@@ -107,7 +107,7 @@ def test_poll_path_keeps_first_sighting_across_batches(spark, tmp_path):
     stored = poll_ingest.read_stored(spark, target, "edits")
     assert sorted((r.response_id, r.position) for r in stored.collect()) == \
         [(1, 0), (1, 1), (2, 1), (2, 2), (3, 1), (3, 2), (3, 3), (5, 1)]
-    counts = {(r.title, r.edit_count) for r in read_keyed(spark, f"{target}/article_counts").collect()}
+    counts = {(r.title, r.edit_count) for r in poll_ingest.read_stored(spark, target, "article_counts").collect()}
     assert counts == {("A", 7), ("B", 1)}
     alerts = sorted((r.detected_at, r.edits_in_window) for r in poll_ingest.read_stored(spark, target, "spike_alerts")
                     .collect())
