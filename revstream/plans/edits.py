@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from revstream import functions as RF
 from revstream.catalog import read_table
-from revstream.operators import approx, merge, quality, reports, rollups, sessions, spikes
+from revstream.operators import approx, articles, merge, quality, reports, rollups, sessions, spikes
 from revstream.schemas import MINUTE_STATS_COLS
 from revstream.plans import DEFAULT_AS_OF
 from revstream.session import new_run_dir
-from revstream.sources import sinks
+from revstream.sources import sinks, versions
 
 # Default start of the ingestion range whose minutes are recomputed.
 DEFAULT_REFRESH_SINCE = datetime(2025, 3, 9, 23, 0, 0, tzinfo=timezone.utc)
@@ -203,3 +203,29 @@ def stored_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = {"minute_stats": ["window_start"], "article_counts": ["window_start", "title", "wiki"],
             "spike_alerts": ["detected_at", "title", "wiki"]}
     return quality.stored_key_violations({name: (read_table(spark, tables_dir, name), key) for name, key in keys.items()})
+
+
+def contested_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit wars in the stored edits, re-inserted copies left out."""
+    return articles.contested_articles(quality.dedupe_edit_log(_edits(spark, tables_dir)))
+
+
+def new_page_followup(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """What followed each article's creation, re-inserted copies left out."""
+    return articles.new_page_followup(quality.dedupe_edit_log(_edits(spark, tables_dir)), hours)
+
+
+def rebuild_rollups(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Repair job: replace a store's edits by those without re-inserted copies,
+    and its minute statistics, article counts and spike alerts by what follows
+    from them, all at once. Returns the new minute statistics.
+
+    ``store`` is a folder for ``sources.versions``; by default a new one.
+    """
+    store = store or new_run_dir(spark, "rebuild_rollups")
+    versions.replace_together(spark, store, {
+        "edits": lambda _: quality.dedupe_edit_log(_edits(spark, tables_dir)),
+        "minute_stats": lambda made: rollups.minute_stats(made["edits"]).select(*MINUTE_STATS_COLS),
+        "article_counts": lambda made: rollups.batch_article_counts(made["edits"]),
+        "spike_alerts": lambda made: spikes.alerts_from_batch_counts(made["article_counts"])})
+    return versions.read_current(spark, store, "minute_stats")

@@ -14,7 +14,7 @@ from revstream.catalog import table_path
 from revstream.schemas import ARTICLE_COUNTS, EDIT_FIELDS, MINUTE_STATS, SPIKE_ALERTS
 from revstream.session import new_run_dir
 from revstream.sources import poll as P
-from revstream.streaming import dedupe, edit_ingest, minute_stats, poll_ingest
+from revstream.streaming import arrival_alerts, dedupe, edit_ingest, minute_stats, poll_ingest
 from revstream.streaming.sources import BROKER_RECORD, FEED_LINE, POLL_RESPONSE, read_landed
 from revstream.streaming.tables import read_keyed
 
@@ -76,10 +76,12 @@ def stream_batch_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_baselined_alerts(spark: SparkSession, tables_dir: str, baseline_minutes: int = 30) -> DataFrame:
-    """Stream-path alerts carrying the article's baseline over the
-    ``baseline_minutes`` before its first edit in the batch, and the ratio."""
-    target = run_message_ingest(spark, tables_dir, baseline_minutes)
-    return _or_empty(edit_ingest.read_stored(spark, target, edit_ingest.SPIKE_ALERTS), spark, SPIKE_ALERTS)
+    """Alerts for each ten seconds of broker time in ``peak_messages``, with the
+    article's average over the ``baseline_minutes`` before, and the ratio to it."""
+    target = new_run_dir(spark, "stream_baselined_alerts")
+    records = _stream(spark, tables_dir, "peak_messages", BROKER_RECORD)
+    arrival_alerts.start_arrival_alerts(edit_ingest.valid_message_edits(records), target, baseline_minutes, UNTIL_DONE).awaitTermination()
+    return _or_empty(arrival_alerts.read_alerts(spark, target), spark, SPIKE_ALERTS)
 
 
 def change_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def upsert(path: str, rows: DataFrame, batch_id: int, date_of: str) -> None:
     write_batch(rows.withColumn("kind", F.lit("log")).withColumn(DATE_COL, RF.utc_date(date_of)), path, batch_id, ("kind", DATE_COL))
 
 
-def _live_folders(spark: SparkSession, path: str, days: Iterable[str] = ("*",)) -> dict[str, list[tuple[int, str]]]:
+def _live_folders(spark: SparkSession, path: str, days: Iterable[str] = ("*",), since: str = "") -> dict[str, list[tuple[int, str]]]:
     """For each day, the folders that hold its rows, with their batch numbers: what was merged last, and the log since."""
     merged: dict[str, tuple[int, str]] = {}
     log: dict[str, list[tuple[int, str]]] = {}
@@ -97,7 +97,7 @@ def _live_folders(spark: SparkSession, path: str, days: Iterable[str] = ("*",))
             _, day, batch = _FOLDER.search(name).groups()
             log.setdefault(day, []).append((int(batch), name))
     return {day: [*([merged[day]] if day in merged else []), *[x for x in log.get(day, []) if x[0] > merged.get(day, (-1,))[0]]]
-            for day in sorted({*merged, *log})}
+            for day in sorted({*merged, *log}) if day >= since}
 
 
 def _latest(spark: SparkSession, path: str, folders: list[str], keys: Sequence[str]) -> DataFrame:
@@ -107,9 +107,10 @@ def _latest(spark: SparkSession, path: str, folders: list[str], keys: Sequence[s
     return rows.groupBy(*[F.col(key).alias(f"_{key}") for key in keys]).agg(last).select("row.*")
 
 
-def read_keyed(spark: SparkSession, path: str, keys: Sequence[str] = ("window_start",), days: Iterable[date] | None = None) -> DataFrame | None:
-    """The latest row of each key, of all days or of some; None where there is none."""
-    live = _live_folders(spark, path, ["*"] if days is None else [f"{day:%Y-%m-%d}" for day in days])
+def read_keyed(spark: SparkSession, path: str, keys: Sequence[str] = ("window_start",), days: Iterable[date] | None = None,
+               since: date | None = None) -> DataFrame | None:
+    """The latest row of each key, of all days, some days or those ``since`` one; None where there is none."""
+    live = _live_folders(spark, path, ["*"] if days is None else [f"{day:%Y-%m-%d}" for day in days], "" if since is None else f"{since:%Y-%m-%d}")
     folders = [name for found in live.values() for _, name in found]
     return _latest(spark, path, folders, keys) if folders else None
 
