@@ -45,9 +45,16 @@ def trailing(df: DataFrame, time_col: str, as_of: datetime, minutes: float) -> D
 
 
 def live_feed(edits: DataFrame, limit: int = 50) -> DataFrame:
-    """Newest edits by event_time, then seq, both descending."""
-    return (edits.select(*FEED_COLS)
-            .orderBy(F.col("event_time").desc(), F.col("seq").desc()).limit(limit))
+    """Newest edits by event_time, then seq, both descending.
+
+    The oldest time to show is found first, from the times and seqs alone, so
+    the other columns are read only where newer edits are stored.
+    """
+    newest = [F.col("event_time").desc(), F.col("seq").desc()]
+    oldest = edits.select("event_time", "seq").orderBy(*newest).limit(limit).agg(F.min(F.struct("event_time")).alias("oldest"))
+    at = oldest.select(F.unix_micros("oldest.event_time")).first()[0]
+    recent = edits if at is None else edits.where(F.col("event_time") >= F.timestamp_micros(F.lit(at)))
+    return recent.select(*FEED_COLS).orderBy(*newest).limit(limit)
 
 
 def stats_series(stats: DataFrame, as_of: datetime, minutes: float = 30) -> DataFrame:

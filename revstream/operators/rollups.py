@@ -31,21 +31,17 @@ def minute_stats(edits: DataFrame, order=("seq",)) -> DataFrame:
     distinct editors (non-null user_name, '' counting) and the language of
     the first row by ``order``. A null is_bot counts as neither bot nor human.
 
-    The counters run as a hash aggregation; picking the first language needs
-    a string buffer, which forces a sort-based aggregation, so it runs apart
-    over three columns and the two one-row-per-minute results are joined.
+    Edits are first counted by minute, editor and language, in one scan and as
+    a hash aggregation where ``order`` is one number; what remains of a busy
+    minute is a row for each of its editors.
     """
-    minute = RF.minute_floor("event_time").alias("window_start")
-    counters = (edits.groupBy(minute)
-                .agg(F.count(F.lit(1)).alias("total_edits"),
-                     F.count_if(F.col("is_bot")).alias("bot_edits"),
-                     F.count_if(~F.col("is_bot")).alias("human_edits"),
-                     F.count_if(F.col("is_new_page")).alias("new_pages"),
-                     F.count_distinct("user_name").alias("unique_editors")))
     rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    first = (edits.select(RF.minute_floor("event_time").alias("window_start"), "language", rank.alias("_rank"))
-             .groupBy("window_start").agg(F.min_by("language", "_rank").alias("top_language")))
-    return counters.join(first, "window_start")
+    counters = {"total_edits": F.lit(True), "bot_edits": F.col("is_bot"), "human_edits": ~F.col("is_bot"), "new_pages": F.col("is_new_page")}
+    by_editor = (edits.groupBy(RF.minute_floor("event_time").alias("window_start"), "user_name", "language")
+                 .agg(*[F.count_if(condition).alias(name) for name, condition in counters.items()], F.min(rank).alias("_rank")))
+    return (by_editor.groupBy("window_start")
+            .agg(*[F.sum(name).cast("long").alias(name) for name in counters],
+                 F.count_distinct("user_name").alias("unique_editors"), F.min_by("language", "_rank").alias("top_language")))
 
 
 def batch_article_counts(edits: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:

@@ -9,6 +9,7 @@ from revstream.catalog import read_table
 from revstream.operators import merge, rollups, spikes
 from revstream.operators.running import running_total
 from revstream.schemas import ARTICLE_COUNT_COLS, MINUTE_STATS_COLS, SPIKE_ALERT_COLS
+from revstream.session import new_run_dir
 from revstream.sources import poll as P
 
 
@@ -69,9 +70,12 @@ def merge_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_article_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored article counts with those of the polled changes in place of their keys' rows."""
     current = read_table(spark, tables_dir, "article_counts").select(*ARTICLE_COUNT_COLS)
-    return merge.merge_replace(current, polled_article_counts(spark, tables_dir),
-                               ["window_start", "title", "wiki"])
+    # The merge reads the new counts twice; written first, they are decoded once.
+    path, fresh = new_run_dir(spark, "merge_article_counts"), polled_article_counts(spark, tables_dir)
+    fresh.write.parquet(path)
+    return merge.merge_replace(current, spark.read.schema(fresh.schema).parquet(path), ["window_start", "title", "wiki"])
 
 
 def merge_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,8 +124,9 @@ def stream_poll_article_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_dedupe_changes(spark: SparkSession, tables_dir: str, delay: str = "72 hours") -> DataFrame:
+    """First sightings of polled changes, each remembered for ``delay``."""
     target = new_run_dir(spark, "stream_dedupe_changes")
     responses = _stream(spark, tables_dir, "poll_responses", POLL_RESPONSE)
     dedupe.start_dedupe(responses, target, delay, trigger=UNTIL_DONE).awaitTermination()
-    return spark.read.parquet(f"{target}/sightings").select(
-        "response_id", "position", "language", "title", "timestamp")
+    empty = P.explode_poll_responses(spark.createDataFrame([], POLL_RESPONSE)).select(*dedupe.SIGHTING_COLS).schema
+    return _or_empty(dedupe.read_sightings(spark, target), spark, empty).select("response_id", "position", *P.CHANGE_KEY)

@@ -14,7 +14,7 @@ replayed batch leaves all four tables unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +24,8 @@ from revstream.schemas import ARTICLE_COUNT_COLS, MINUTE_STATS_COLS, SPIKE_ALERT
 from revstream.schemas import SPIKE_ALERTS as SPIKE_ALERTS_SCHEMA
 from revstream.sources import poll as P
 from revstream.sources.sinks import write_batch
-from revstream.streaming.tables import DayChange, read_batches, read_folders, read_hours, read_keyed, touched_hours, upsert, write_by_hour
+from revstream.streaming.dedupe import key_hour, new_sightings
+from revstream.streaming.tables import DayChange, read_batches, read_hours, read_keyed, touched_hours, upsert, write_by_hour
 
 EDITS, ARTICLE_COUNTS, SPIKE_ALERTS, MINUTE_STATS = "edits", "article_counts", "spike_alerts", "minute_stats"
 SEEN_CHANGES = "seen_changes"
@@ -32,37 +33,19 @@ KEY_COLS = ("key_language", "key_title", "key_timestamp")
 ARTICLE_MINUTE = ("window_start", "title", "wiki")
 
 
-def _key_hour(timestamp: str) -> Column:
-    """The hour in a change's own time text; one value for all other texts.
-    Equal keys have equal hours."""
-    return F.coalesce(F.nullif(F.regexp_extract(timestamp, r"^\d{4}-\d{2}-\d{2}T\d{2}", 0), F.lit("")), F.lit("none"))
-
-
-def new_sightings(spark: SparkSession, changes: DataFrame, target: str, batch_id: int) -> DataFrame:
-    """First sightings in this batch of keys that no earlier batch stored."""
-    first = P.dedupe_changes(changes)
-    hours = [row[0] for row in changes.select(_key_hour("timestamp")).distinct().collect()]
-    stored = read_folders(spark, f"{target}/{SEEN_CHANGES}", [f"key_hour={hour}" for hour in hours])
-    if stored is None:
-        return first
-    seen = stored.where(F.col("batch_id") < batch_id).select(*KEY_COLS)
-    cond = [first[k].eqNullSafe(seen[s]) for k, s in zip(P.CHANGE_KEY, KEY_COLS)]
-    return first.join(seen, cond, "left_anti")
-
-
 def store_kept_edits(fresh: DataFrame, target: str, batch_id: int) -> DataFrame:
     """Store the batch's new sightings as edits, with their change key;
     returns the kept edits."""
     kept = P.normalize_polled(fresh, [F.col(k).alias(c) for k, c in zip(P.CHANGE_KEY, KEY_COLS)])
     write_by_hour(kept.withColumn("ingested_at", F.current_timestamp()), f"{target}/{EDITS}", batch_id, "event_time")
-    keys = kept.select(*KEY_COLS).withColumn("key_hour", _key_hour("key_timestamp"))
+    keys = kept.select(*KEY_COLS).withColumn("key_hour", key_hour("key_timestamp"))
     write_batch(keys, f"{target}/{SEEN_CHANGES}", batch_id, ("key_hour",))
     return kept
 
 
 def process_poll_batch(spark: SparkSession, changes: DataFrame, target: str, batch_id: int) -> list[int]:
     """Store a batch of changes; returns the hours since the epoch of those kept."""
-    fresh = new_sightings(spark, changes, target, batch_id).persist()
+    fresh = new_sightings(changes, f"{target}/{SEEN_CHANGES}", batch_id, KEY_COLS).persist()
     touched = None
     try:
         if fresh.isEmpty():

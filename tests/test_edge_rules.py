@@ -66,7 +66,8 @@ def test_conformed_and_rejected_edits_are_stored_apart(spark, small_dir):
 
 
 STREAMS = [streams.stream_edit_ingest, streams.stream_batch_article_counts, streams.stream_batch_spike_alerts, streams.change_feed_ingest,
-           streams.stream_minute_stats, streams.poll_ingest_edits, streams.stream_poll_article_counts]
+           streams.stream_minute_stats, streams.poll_ingest_edits, streams.stream_poll_article_counts,
+           streams.stream_dedupe_changes]
 
 
 @pytest.fixture(scope="module")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from revstream.operators import reports
 from revstream.plans import dashboard, edits, messages, poll
 
 
@@ -68,10 +69,23 @@ def test_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<event_time:timestamp,language:string>" in text
 
 
+@pytest.mark.parametrize("report", [edits.edit_minute_stats, poll.merge_article_counts], ids=lambda q: q.__name__)
+def test_reads_its_input_once(spark, small_dir, report):
+    text = plan_text(report(spark, small_dir))
+    assert len(re.findall(r"FileScan parquet .*sf0.001/", text)) == 1 and "from_json" not in text
+
+
+def test_live_feed_reads_whole_rows_of_new_edits_only(spark, small_dir):
+    text = plan_text(dashboard.live_feed(spark, small_dir))
+    assert "GreaterThanOrEqual(event_time," in text
+    log = spark.read.parquet(f"{small_dir}/edit_log.parquet")
+    for rows in (log.limit(3), log.limit(0)):  # fewer than asked for
+        assert reports.live_feed(rows, 5).count() == rows.count()
+
+
 def test_trailing_prunes_date_partitions(spark, tmp_path):
     from datetime import datetime, timezone
 
-    from revstream.operators import reports
     from revstream.sources import sinks
     log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "edit_log.parquet"))
     path = str(tmp_path / "edits")

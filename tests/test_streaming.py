@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from revstream.operators import rollups
-from revstream.streaming import edit_ingest, minute_stats, poll_ingest
+from revstream.streaming import dedupe, edit_ingest, minute_stats, poll_ingest
 from revstream.streaming.sources import BROKER_RECORD, POLL_RESPONSE, read_landed
 from revstream.streaming.tables import read_keyed
 
@@ -146,3 +146,22 @@ def test_streaming_minute_stats_with_watermark_drops_too_late_records(spark, tmp
     # The record at 00:10:10 arrives after the watermark passed 00:29:00 (late
     # records are judged against the previous batch's watermark): it is dropped.
     assert got == {T0 + timedelta(minutes=10): (2, 2), T0 + timedelta(minutes=30): (2, 1)}
+
+
+def test_dedupe_forgets_after_its_delay_in_any_time_zone(spark, tmp_path):
+    hour = 3600
+    b1 = [response(1, 0, [("A", "2025-03-07T23:59:00Z"), ("B", None), ("A", "2025-03-07T23:59:00Z")])]
+    b2 = [response(2, hour, [("A", "2025-03-07T23:59:00Z"), ("B", None), ("C", "soon")]), response(3, hour + 1, [("C", "soon")])]
+    b3 = [response(4, 2 * hour, [("A", "2025-03-07T23:59:00Z"), ("B", None), ("C", "soon"), ("D", "2025-03-08T01:00:00Z")])]
+    land(spark, str(tmp_path / "in"), [b1, b2, b3], POLL_RESPONSE)
+    responses = read_landed(spark, str(tmp_path / "in"), POLL_RESPONSE, files_per_batch=1)
+    once, again = [(1, 0), (1, 1), (2, 2), (4, 3)], [(4, 0), (4, 1)]
+    for zone, delay, want in (("America/Los_Angeles", "1 hour", once + again), ("UTC", "72 hours", once)):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            target = str(tmp_path / delay)
+            for _ in range(2):  # the second run finds nothing new
+                dedupe.start_dedupe(responses, target, delay, ONCE).awaitTermination()
+            assert sorted((r.response_id, r.position) for r in dedupe.read_sightings(spark, target).collect()) == sorted(want)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
