@@ -75,7 +75,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every stored page."""
     pages = read_table(spark, tables_dir, "pages")
-    found = pages.select("page_id", "url", html_text.extract_text("html").alias("text"))
+    weights = html_text.learn_weights(pages)
+    found = pages.select("page_id", "url", html_text.extract_text("html", weights).alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

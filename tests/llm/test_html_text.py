@@ -4,7 +4,9 @@ import itertools
 import os
 import random
 import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from revstream.llm import html_text as H
@@ -35,6 +37,48 @@ def test_layouts():
     assert H.main_text("<div>" * 5000 + "deep text in here" + "<p>more of it" * 5000).count("more of it") == 5000
 
 
+def test_parts_of_an_article_that_sound_like_others():
+    page = """<body><nav><a href=/>Home</a></nav><article><header class="entry-header"><h1>Headline of the day</h1></header>
+    <p>The first paragraph of the article says what this is all about.</p><div class="section related-work">Related work is a part of this paper.</div>
+    <p class="share-price">The share price rose.</p><div class="related-posts"><a href=/x>Another post of ours</a></div></article></body>"""
+    assert H.main_text(page) == ("Headline of the day The first paragraph of the article says what this is all about. "
+                                 "Related work is a part of this paper. The share price rose.")
+
+
+def test_menu_without_names():
+    text = "The first paragraph of the text is long enough to be one, and so is the next."
+    for menu in ("<p>Home</p><p>About us</p><p>Contact</p><p>Imprint</p>", "<div><p><a href=1>Home</a><p><a href=2>All of our products</a></div>"):
+        assert H.main_text(f"<body>{menu}<h1>A headline</h1><p>{text}</p><p>{text}</p></body>") == f"A headline {text} {text}"
+        assert H.main_text(f"<body>{menu}<article><p>{text}</p></article></body>") == text
+
+
+def test_neighbours_decide_about_doubtful_blocks():
+    text = "A long paragraph of an article that anyone would take for one, as it has many words."
+    page = f"<body><p>{text}</p><p>Photo</p><p>{text}</p><div><div><p>Home</p><p>News</p><p>Sport</p></div></div></body>"
+    blocks = H.page_blocks(page)
+    costs, paths = H.block_costs(blocks), [block.path for block in blocks]
+    assert [cost > 0 for cost in costs] == [True, False, True, False, False, False]
+    assert H.label_blocks(costs, paths) == [True, True, True, False, False, False]
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, '<a "' * 250_000, "<p class='" * 100_000, "<!-" * 350_000, "<" * 1_000_000, "<script " * 125_000])
+def test_long_broken_markup(page):
+    began = time.process_time()
+    H.main_text(page)
+    assert time.process_time() - began < 1
+
+
+def test_weights_are_learned_from_named_parts(spark):
+    # Made-up pages whose menus end their lines like sentences.
+    page = "<nav><p>All news.</p><p>All sport.</p></nav><article><p>This paragraph is long but has no end</p><p>Nor has this one, which is longer</p></article>"
+    pages = spark.createDataFrame([(page,)] * 20 + [(None,), ("",)], "html string")
+    learned = dict(zip(H.SIGNS, H.learn_weights(pages)))
+    start = dict(zip(H.SIGNS, H.START))
+    assert learned["sentence"] < start["sentence"] and learned["length"] > start["length"] - 0.5
+    for none in (pages.limit(0), pages.where("html = ''")):
+        assert H.learn_weights(none) == H.START
+
+
 def test_stored_pages(spark, data_root):
     pages = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet"))
     for row in pages.withColumn("text", H.extract_text("html")).where(F.col("html").isNotNull()).collect():
