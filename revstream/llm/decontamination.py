@@ -26,6 +26,8 @@ from revstream.llm.scratch import Scratch
 SHORTEST, LONGEST, RARE = 3, 8, 1e-9
 # Words are counted in so many slots; bitmaps of seeds and words have so many bits. Both bound what is sent around.
 SLOTS, BITS = 1 << 16, 1 << 24
+# The longest item of each seed is kept by so many low values of the seed.
+REACHES = 1 << 18
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
 _PASSAGES = "doc_id long, passage int, text string, seeds array<long>"
@@ -54,7 +56,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
     chance = np.maximum(chance[:SLOTS], 1) / max(chance[SLOTS], 1)
 
     seeds = scratch.keep(items.mapInArrow(_seeder(chance), "item_id long, seed long, n_words int"), "seeds")
-    reach = seeds.agg(F.max("n_words")).first()[0] or 0
+    reach = np.zeros(REACHES, np.int32)
+    for slot, n_words in seeds.groupBy(F.col("seed").bitwiseAND(F.lit(REACHES - 1)).alias("slot")).agg(F.max("n_words")).collect():
+        reach[slot] = n_words
     found = _bitmap(seeds.select(F.col("seed").alias("hash")))
     passages = scratch.keep(texts.mapInArrow(_scanner(found, reach), _PASSAGES), "passages")
     pairs = (passages.select("doc_id", "passage", F.explode("seeds").alias("seed"))
@@ -144,8 +148,8 @@ def _seed_length(costs: np.ndarray) -> int:
     return max(SHORTEST, int(rare[0]) + 1) if len(rare) and len(costs) >= SHORTEST else 0
 
 
-def _scanner(seeds: np.ndarray, reach: int) -> Callable:
-    """Passages around seeds, ``reach`` words to either side; close ones are one passage."""
+def _scanner(seeds: np.ndarray, reach: np.ndarray) -> Callable:
+    """Passages around seeds, as many words to either side as the seed's items have; those that overlap are one passage."""
     packed = np.packbits(seeds)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,14 +165,14 @@ def _scanner(seeds: np.ndarray, reach: int) -> Callable:
                     hits.append(firsts[text] + place - at[text])
                     values.append(shingles[place].view(np.int64))
                 hits, values = np.concatenate(hits), np.concatenate(values)
-                order = np.argsort(hits, kind="stable")
-                hits, values = hits[order], values[order]
-                text = np.searchsorted(firsts, hits, "right") - 1
-                new = np.flatnonzero((np.diff(hits, prepend=-1) > 2 * reach) | (np.diff(text, prepend=-1) > 0))
+                text, sizes = np.searchsorted(firsts, hits, "right") - 1, reach[_low(values.view(np.uint64), REACHES)]
+                lows, highs = np.maximum(firsts[text], hits - sizes), np.minimum(firsts[text + 1], hits + sizes + LONGEST)
+                order = np.argsort(lows, kind="stable")
+                text, values, lows, highs = text[order], values[order], lows[order], np.maximum.accumulate(highs[order])
+                new = np.flatnonzero(np.append(True, lows[1:] >= highs[:-1])) if len(lows) else lows
                 rows = []
-                for passage, (a, b) in enumerate(zip(new, [*new[1:], len(hits)])):
-                    i = text[a]
-                    low, high = max(firsts[i], hits[a] - reach), min(firsts[i + 1], hits[b - 1] + reach + LONGEST)
+                for passage, (a, b) in enumerate(zip(new, [*new[1:], len(lows)])):
+                    i, low, high = text[a], lows[a], highs[b - 1]
                     rows.append({"doc_id": batch.column("doc_id")[first + int(i)].as_py(), "passage": passage,
                                  "text": data[starts[low]:ends[high - 1]].tobytes().decode(),
                                  "seeds": np.unique(values[a:b]).tolist()})

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revstream.llm import words as W
+from revstream.llm.scratch import Scratch
 
 _GNU = (("GPL-3.0", "", "3"), ("GPL-2.0", "", "2"), ("GPL-1.0", "", "1"), ("LGPL-3.0", "Lesser ", "3"), ("LGPL-2.1", "Lesser ", "2.1"),
         ("LGPL-2.0", "Lesser ", "2"), ("LGPL-2.0", "Library ", "2"), ("AGPL-3.0", "Affero ", "3"))
@@ -161,8 +162,9 @@ def scan_licenses(files: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES
                 [batch.column("path"), pa.array([name for _, _, name in best], pa.string()),
                  pa.array([score if name else None for _, score, name in best], pa.float64())], ["path", "own_license", "similarity"])
 
-    own = (rows.mapInArrow(scan, "path string, own_license string, similarity double")
-           .withColumn("directory", F.regexp_extract("path", r"^(?:(.*)/)?[^/]*$", 1)))
+    # Written, as three steps below read it.
+    own = Scratch(files.sparkSession, "license_scan").keep(rows.mapInArrow(scan, "path string, own_license string, similarity double"), "own")
+    own = own.withColumn("directory", F.regexp_extract("path", r"^(?:(.*)/)?[^/]*$", 1))
     by_directory = (own.where(F.col("own_license").isNotNull() & F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE))
                     .groupBy(F.col("directory").alias("above"))
                     .agg(F.min(F.struct((-F.col("similarity")).alias("s"), "own_license"))["own_license"].alias("its_license")))

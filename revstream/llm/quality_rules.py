@@ -8,6 +8,7 @@ measurements on a sample; the order changes the work, never the verdict.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -94,6 +95,7 @@ def _repeats_most_lines(text: Column) -> Column:
                lambda lines: 2 * F.size(F.array_distinct(lines)) < F.size(lines))
 
 
+NO_RULE = Rule("none", lambda text, words: F.size(words) < 0)
 TOO_SHORT = Rule("too_short", lambda text, words: F.size(words) < 20)
 REPETITIVE = Rule("repetitive", lambda text, words: 100 * repeated_words(words) > 30 * F.size(words))
 #: Rules on the make-up of a text. Each asks for many bad signs, so that prose with a table, a heading or a list passes.
@@ -111,7 +113,8 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text",
     """Order rules by the documents they reject per second, best first.
 
     Each rule runs alone over one written sample of about ``sample_rows``
-    documents. An empty table keeps the given order.
+    documents; its cost is the time it adds to that of a rule without work.
+    An empty table keeps the given order.
     """
     scratch = Scratch(docs.sparkSession, "quality_rules")
     texts = docs.select(F.col(text_col).alias("text"))
@@ -119,12 +122,19 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text",
     if not total:
         return list(rules)
     sample = scratch.keep(texts.sample(min(1.0, sample_rows / total), seed=3), "sample")
-    sample.agg(F.sum(F.length("text"))).collect()  # the first read pays for opening the files
-    gain = {}
-    for rule in rules:
+
+    def run(rule: Rule) -> tuple[int, float]:
         began = time.perf_counter()
         rejected = sample.agg(F.count_if(rejected_by("text", [rule]).isNotNull())).first()[0]
-        gain[rule.name] = rejected / (time.perf_counter() - began)
+        return rejected, time.perf_counter() - began
+
+    # What a rule without work takes is the cost of the job and of splitting texts, which is nobody's own; the first run also opens the files.
+    idle = min(run(NO_RULE)[1] for _ in range(3))
+    gain = {}
+    for rule in rules:
+        rejected, seconds = run(rule)
+        # Times vary from run to run, so they count by powers of two, from a hundredth of the idle time.
+        gain[rule.name] = rejected / 2 ** round(math.log2(max(seconds - idle, idle / 100)))
     scratch.drop(sample)
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
@@ -160,7 +170,8 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``n_repeat_words`` describe the whole text (0 for null). ``base_failed``
     is true below 20 words or when over 30 % of the words stand in repeated
     windows; only the others go through the ordered content rules, whose
-    verdict is ``rejected_by`` (null: none). ``kept`` is true for a document that
+    verdict is ``rejected_by`` (null: none; of several rules that reject, the
+    one that was measured to be worth most runs first and is named). ``kept`` is true for a document that
     passed everything.
     """
     rules = order_rules(docs, CONTENT_RULES, text_col)

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from revstream.llm import decontamination as D
 
@@ -45,6 +46,29 @@ def test_every_planted_passage_of_the_tables(spark, data_root):
     assert pairs <= found and len(found) < 1.3 * len(pairs) + 5
 
 
+def test_a_long_item_does_not_lengthen_other_passages(spark):
+    rng = random.Random(4)
+    short, long = made_up(rng, 15), [f"v{i}y" for i in range(5000)]
+    words = made_up(rng, 4000)
+    words[2000:2000] = short
+    benchmark = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(long))], "item_id long, text string")
+    sizes, scanner = [], D._scanner
+
+    def watched(seeds, reach):
+        scan = scanner(seeds, reach)
+        batch = pa.record_batch({"doc_id": [1], "text": [" ".join(words)]})
+        sizes.extend(len(text.split()) for out in scan([batch]) for text, seeds in zip(out["text"].to_pylist(), out["seeds"].to_pylist()))
+        return scan
+
+    D._scanner = watched
+    try:
+        found = D.find_contamination(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"), benchmark).collect()
+    finally:
+        D._scanner = scanner
+    assert [(r.item_id, r.score) for r in found] == [(1, 1.0)]
+    assert sizes and max(sizes) < 100
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -4,6 +4,8 @@ import os
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from revstream.llm import quality_rules as Q
 
 
@@ -48,6 +50,14 @@ def test_useful_rules_come_first(spark):
     assert [r.name for r in Q.order_rules(docs, (never, Q.CONTENT_RULES[1]))] == ["shouting", "never"]
 
 
+def test_a_rule_without_work_costs_next_to_nothing(spark):
+    # One text in five shouts, which both rules find.
+    docs = spark.createDataFrame([("WE SHOUT " * 200 if i % 5 == 0 else f"quiet text {i} " * 200, i) for i in range(1000)], "text string, i int")
+    costly = Q.Rule("costly", lambda text, words: text.startswith("WE") & (Q.repeated_words(words) >= 0))
+    free = Q.Rule("free", lambda text, words: text.startswith("WE") & (F.crc32(text) % 2 >= 0))
+    assert [r.name for r in Q.order_rules(docs, (costly, free))] == ["free", "costly"]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert Q.quality_report(docs).count() == 0 and Q.passes_rules(docs).count() == 0
