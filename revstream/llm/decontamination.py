@@ -26,8 +26,8 @@ from revstream.llm.scratch import Scratch
 SHORTEST, LONGEST, RARE = 3, 8, 1e-9
 # Words are counted in so many slots; bitmaps of seeds and words have so many bits. Both bound what is sent around.
 SLOTS, BITS = 1 << 16, 1 << 24
-# The longest item of each seed is kept by so many low values of the seed.
-REACHES = 1 << 18
+# The longest item of each seed is kept by so many values of other bits of the seed than those in the bitmap.
+REACHES = 1 << 20
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
 _PASSAGES = "doc_id long, passage int, text string, seeds array<long>"
@@ -57,8 +57,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
     seeds = scratch.keep(items.mapInArrow(_seeder(chance), "item_id long, seed long, n_words int"), "seeds")
     reach = np.zeros(REACHES, np.int32)
-    for slot, n_words in seeds.groupBy(F.col("seed").bitwiseAND(F.lit(REACHES - 1)).alias("slot")).agg(F.max("n_words")).collect():
-        reach[slot] = n_words
+    longest = seeds.groupBy(F.shiftrightunsigned("seed", 40).bitwiseAND(F.lit(REACHES - 1)).alias("slot")).agg(F.max("n_words").alias("n")).toArrow()
+    reach[longest["slot"].to_numpy()] = longest["n"].to_numpy()
     found = _bitmap(seeds.select(F.col("seed").alias("hash")))
     passages = scratch.keep(texts.mapInArrow(_scanner(found, reach), _PASSAGES), "passages")
     pairs = (passages.select("doc_id", "passage", F.explode("seeds").alias("seed"))
@@ -165,7 +165,9 @@ def _scanner(seeds: np.ndarray, reach: np.ndarray) -> Callable:
                     hits.append(firsts[text] + place - at[text])
                     values.append(shingles[place].view(np.int64))
                 hits, values = np.concatenate(hits), np.concatenate(values)
-                text, sizes = np.searchsorted(firsts, hits, "right") - 1, reach[_low(values.view(np.uint64), REACHES)]
+                sizes = reach[_low(values.view(np.uint64) >> np.uint64(40), REACHES)]
+                hits, values, sizes = hits[sizes > 0], values[sizes > 0], sizes[sizes > 0]
+                text = np.searchsorted(firsts, hits, "right") - 1
                 lows, highs = np.maximum(firsts[text], hits - sizes), np.minimum(firsts[text + 1], hits + sizes + LONGEST)
                 order = np.argsort(lows, kind="stable")
                 text, values, lows, highs = text[order], values[order], lows[order], np.maximum.accumulate(highs[order])
