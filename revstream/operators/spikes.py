@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,3 +158,19 @@ def spike_episodes(alerts: DataFrame, gap_minutes: int = 10, slice_minutes: int
     merged = [F.min("_start").alias("started_at"), F.max("_end").alias("ended_at"),
               F.sum("_n").cast("long").alias("alerts"), F.max("_peak").alias("peak_edits")]
     return chained_sessions(active, ARTICLE, "detected_at", gap_minutes, local, merged, slice_minutes)
+
+
+def close_spike_alerts(alerts: DataFrame, as_of: datetime, quiet_minutes: int = 10) -> DataFrame:
+    """The alerts, those of bursts that are over by ``as_of`` no longer active.
+
+    A burst is over once its article went longer than ``quiet_minutes``
+    without an alert, stored as active or not. So all alerts before the
+    article's latest burst are closed, and those of the latest too if it ended
+    that long ago. Alerts after ``as_of`` neither change nor count.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    bursts = spike_episodes(alerts.where(F.col("detected_at") <= now).withColumn("is_active", F.lit(True)), quiet_minutes)
+    latest = bursts.groupBy(*ARTICLE).agg(F.max("started_at").alias("_start"), F.max("ended_at").alias("_end"))
+    over = (F.col("detected_at") <= now) & ((F.col("detected_at") < F.col("_start")) | (F.col("_end") < now - F.make_dt_interval(mins=F.lit(quiet_minutes))))
+    return (alerts.join(latest, list(ARTICLE), "left")
+            .withColumn("is_active", F.col("is_active") & ~F.coalesce(over, F.lit(False))).select(*alerts.columns))

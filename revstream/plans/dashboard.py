@@ -12,6 +12,9 @@ from revstream.catalog import read_table
 from revstream.operators import reports as R
 from revstream.operators import spikes
 from revstream.plans import DEFAULT_AS_OF
+from revstream.schemas import SPIKE_ALERT_COLS
+from revstream.session import new_run_dir
+from revstream.sources import versions
 
 
 def edit_count_total(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,3 +155,18 @@ def api_json_responses(spark: SparkSession, tables_dir: str, as_of: datetime = D
 def spike_episodes(spark: SparkSession, tables_dir: str, gap_minutes: int = 10) -> DataFrame:
     """Repeated alerts of an article grouped into episodes split by quiet gaps."""
     return spikes.spike_episodes(read_table(spark, tables_dir, "spike_alerts"), gap_minutes)
+
+
+def close_spike_alerts(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, quiet_minutes: int = 10,
+                       store: str | None = None) -> DataFrame:
+    """Replace a store's spike alerts by the same ones with those of past bursts
+    closed, so that the alerts panel shows what still goes on; returns them.
+
+    ``store`` is a folder for ``sources.versions``; by default a new one.
+    """
+    store = store or new_run_dir(spark, "close_spike_alerts")
+    stored = versions.read_current(spark, store, "spike_alerts")
+    alerts = read_table(spark, tables_dir, "spike_alerts") if stored is None else stored
+    versions.replace_together(spark, store, {
+        "spike_alerts": lambda _: spikes.close_spike_alerts(alerts.select(*SPIKE_ALERT_COLS), as_of, quiet_minutes)})
+    return versions.read_current(spark, store, "spike_alerts")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revstream.catalog import read_table
-from revstream.operators import merge, rollups, spikes
+from revstream.operators import coverage, merge, rollups, spikes
 from revstream.operators.running import running_total
 from revstream.schemas import ARTICLE_COUNT_COLS, MINUTE_STATS_COLS, SPIKE_ALERT_COLS
 from revstream.session import new_run_dir
@@ -105,3 +105,8 @@ def poll_edition_health(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.sum("first_seen").cast("long").alias("first_seen"))
             .withColumn("repeat_share", F.try_divide((F.col("changes") - F.col("first_seen")).cast("double"),
                                                      F.col("changes").cast("double"))))
+
+
+def poll_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time in which polling may have missed edits of an edition."""
+    return coverage.poll_coverage_gaps(_responses(spark, tables_dir), explode_poll_responses(spark, tables_dir))
