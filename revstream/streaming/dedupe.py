@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from revstream import functions as RF
 from revstream.sources import poll as P
@@ -20,6 +21,8 @@ from revstream.sources.sinks import write_batch
 from revstream.streaming.tables import read_batches, read_folders
 
 SIGHTINGS = "sightings"
+# Stored without rows, the table has no file to take these from.
+SIGHTING_SCHEMA = "response_id long, position int, polled_at timestamp, language string, title string, timestamp string"
 SIGHTING_COLS = ("response_id", "position", "polled_at", *P.CHANGE_KEY)
 
 
@@ -76,5 +79,5 @@ def start_dedupe(responses: DataFrame, target: str, delay: str = "72 hours", tri
 
 def read_sightings(spark: SparkSession, target: str) -> DataFrame | None:
     """What ``start_dedupe`` stored; None before its first write."""
-    stored = read_batches(spark, f"{target}/{SIGHTINGS}")
+    stored = read_batches(spark, f"{target}/{SIGHTINGS}", StructType.fromDDL(SIGHTING_SCHEMA))
     return None if stored is None else stored.select(*SIGHTING_COLS)
