@@ -105,13 +105,19 @@ def with_stored_baseline(spark: SparkSession, flagged: DataFrame, target: str, m
 
 
 def refresh_minutes(spark: SparkSession, batch: DataFrame, target: str, batch_id: int, order: Sequence[str]) -> list[int]:
-    """Recompute the minutes the batch touched from all stored edits; returns the hours they lie in."""
+    """Recompute the minutes a stored batch touched from all edits; returns the hours they lie in.
+
+    The batch at hand gives its own edits, so only those of other batches are
+    read from the stored hours.
+    """
+    hours = touched_hours(batch, "event_time")
     touched = batch.select(RF.minute_floor("event_time").alias("_minute")).distinct()
-    hours = touched_hours(touched, "_minute")
-    stored = (read_hours(spark, f"{target}/{EDITS}", hours)
+    columns = [*order, *EDIT_FIELDS]
+    others = (read_hours(spark, f"{target}/{EDITS}", hours).where(F.col("batch_id") != batch_id)
               .withColumn("_minute", RF.minute_floor("event_time"))
               .join(touched, "_minute", "left_semi"))
-    upsert(f"{target}/{MINUTE_STATS}", rollups.minute_stats(stored, order).select(*MINUTE_STATS_COLS), batch_id, "window_start")
+    edits = batch.where("event_time is not null").select(*columns).unionByName(others.select(*columns))
+    upsert(f"{target}/{MINUTE_STATS}", rollups.minute_stats(edits, order).select(*MINUTE_STATS_COLS), batch_id, "window_start")
     return hours
 
 

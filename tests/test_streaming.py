@@ -73,6 +73,23 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     assert snapshot() == first
 
 
+def test_touched_minutes_take_a_batch_from_memory_and_the_others_from_the_store(spark, tmp_path):
+    def valid(*rows):
+        return edit_ingest.valid_message_edits(spark.createDataFrame(rows, BROKER_RECORD))
+
+    def stats():
+        return {r.window_start: (r.total_edits, r.unique_editors) for r in read_keyed(spark, f"{target}/minute_stats").collect()}
+    target = str(tmp_path / "job")
+    edit_ingest.edit_batch_writer(target, IDS, ORDER)(valid(message(0, 5, "A", "x"), message(1, 65, "A", "x")), 0)
+    second = valid(message(2, 10, "B", "y"), message(3, 130, "B", "y"))
+    want = {T0: (2, 2), T0 + timedelta(minutes=1): (1, 1), T0 + timedelta(minutes=2): (1, 1)}
+    edit_ingest.refresh_minutes(spark, second, target, 1, ORDER)
+    assert stats() == want  # the batch isn't stored yet, so its edits can only come from itself
+    edit_ingest.store_batch_edits(second, target, 1, IDS, ["timestamp"])
+    edit_ingest.refresh_minutes(spark, second.unionByName(second.limit(1).withColumn("event_time", F.lit(None).cast("timestamp"))), target, 1, ORDER)
+    assert stats() == want
+
+
 def test_streaming_minute_stats_equal_batch(spark, tmp_path):
     batches = [[message(10 * b + i, 50 * b + 7 * i, f"T{i % 3}", user=f"u{i % 4}", bot=i % 5 == 0)
                 for i in range(10)] for b in range(4)]
