contested_articles: compare neighbouring edits in one pass over the history

Symptom: contested_articles shuffled many times the size of its input, and removed copies from the edits twice over.
Evidence: On 1,500,000 edits (0.03 GB) it wrote 327 MB of shuffle data and read 499 MB. The edits without copies were read once to compare neighbours and once more to find the last edit of each slice, which was then added to the next slice and shuffled with all the others.
Fix: Edits are shuffled once by article and slice. After that only reversals and the first and last edit of each slice go on, and the first edit of a slice is compared with the last one of the slice before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 504 -> 354 s, shuffle 3.12 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2212 -> 1496 s, shuffle 18.45 -> 16.09 GB, spill 10.19 -> 8.76 GB, read 1.43 -> 1.43 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 885 -> 1040 MB; with hot keys, at 1 GB of input CPU 450 -> 320 s, shuffle 3.01 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -19,19 +19,27 @@ def contested_articles(edits: DataFrame, slice_minutes: int = 60) -> DataFrame:
 
     An edit is a reversal when it takes back exactly the bytes of the edit
     just before it and two different named editors made the two. Neighbours
-    are compared within slices of time; the last edit of each slice also leads
-    the article's next slice, however long after, so none is compared alone.
+    are compared within slices of time. After that, only reversals and the
+    ends of each slice are still needed: the first edit of a slice is compared
+    with the last one of the article's slice before, however long ago.
     """
     row = F.struct(*ORDER, F.col("delta_bytes").cast("long").alias("delta"), F.col("user_name").alias("name"))
     slices = edits.select(*ARTICLE, F.floor(F.unix_seconds("event_time") / (60 * slice_minutes)).alias("slice"), row.alias("edit"))
-    following = F.lead("slice").over(Window.partitionBy(*ARTICLE).orderBy("slice"))
-    carried = slices.groupBy(*ARTICLE, "slice").agg(F.max("edit").alias("edit")).withColumn("slice", following).where("slice is not null")
-    rows = slices.withColumn("own", F.lit(True)).unionByName(carried.withColumn("own", F.lit(False)))
-    before = F.lag("edit").over(Window.partitionBy(*ARTICLE, "slice").orderBy("edit.event_time", "edit.seq"))
-    undone = rows.withColumn("before", before).where("own").withColumn("reversal", F.expr(
-        "edit.delta <> 0 and edit.delta = -before.delta and edit.name <> '' and before.name <> '' and edit.name <> before.name"))
-    return (undone.groupBy(*ARTICLE)
-            .agg(F.count(F.lit(1)).alias("edits"), F.count_if("reversal").alias("reversals"),
+    undoes = F.expr("coalesce(edit.delta <> 0 and edit.delta = -before.delta and edit.name <> '' and before.name <> '' and edit.name <> before.name, false)")
+
+    within = Window.partitionBy(*ARTICLE, "slice").orderBy("edit.event_time", "edit.seq")
+    compared = slices.select("*", F.lag("edit").over(within).alias("before"), F.row_number().over(within).alias("place"),
+                             F.lead(F.lit(False), 1, True).over(within).alias("last"))
+    needed = (compared.withColumn("reversal", F.when(F.col("before").isNotNull(), undoes))  # null: the first of its slice
+              .where("reversal is null or reversal or last")
+              .select(*ARTICLE, "edit", "reversal", F.when(F.col("last"), F.col("place")).alias("edits"),
+                      F.when(F.col("reversal") & ~F.col("last"), F.col("slice")).alias("inside")))
+
+    # Reversals inside a slice stay apart, so a long war isn't gathered in one task.
+    ends = Window.partitionBy(*ARTICLE, "inside").orderBy("edit.event_time", "edit.seq")
+    judged = needed.withColumn("before", F.lag("edit").over(ends)).withColumn("reversal", F.coalesce("reversal", undoes))
+    return (judged.groupBy(*ARTICLE)
+            .agg(F.sum("edits").alias("edits"), F.count_if("reversal").alias("reversals"),
                  F.count_distinct(F.when(F.col("reversal"), F.col("edit.name"))).alias("reversing_editors"),
                  F.max(F.when(F.col("reversal"), F.col("edit.event_time"))).alias("last_reversal_at"))
             .where("reversals > 0"))

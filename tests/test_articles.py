@@ -26,6 +26,15 @@ def test_contested_articles(spark):
         assert found == {"war": (3, 2, 2, NOON + timedelta(minutes=2000)), "tie": (3, 1, 1, NOON + timedelta(minutes=5))}
 
 
+def test_contested_articles_with_nulls(spark):
+    """Edits without a title are one article; those without a time come first."""
+    edits = history(spark, [(None, 1, "A", 50, False), (None, 2, "B", -50, False), (None, 90, "C", 50, False),
+                            ("timeless", 0, "A", 4, False), ("timeless", 0, "B", -4, False), ("timeless", 9, "C", 4, False), ("timeless", 99, "C", 4, False)])
+    edits = edits.selectExpr("* except (event_time)", "if(title = 'timeless' and user_name <> 'C', null, event_time) as event_time")
+    found = {row.title: tuple(row)[2:] for row in contested_articles(edits).collect()}
+    assert found == {None: (3, 2, 2, NOON + timedelta(minutes=90)), "timeless": (4, 2, 2, NOON + timedelta(minutes=9))}
+
+
 def test_a_long_war_on_one_article(spark):
     edits = history(spark, [("hot", i // 20, "AB"[i % 2], 5 * (-1) ** i, False) for i in range(3000)])
     assert [tuple(row)[2:5] for row in contested_articles(edits).collect()] == [(3000, 2999, 2)]

@@ -69,7 +69,7 @@ def test_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<event_time:timestamp,language:string>" in text
 
 
-@pytest.mark.parametrize("report", [edits.edit_minute_stats, poll.merge_article_counts], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("report", [edits.edit_minute_stats, edits.contested_articles, poll.merge_article_counts], ids=lambda q: q.__name__)
 def test_reads_its_input_once(spark, small_dir, report):
     text = plan_text(report(spark, small_dir))
     assert len(re.findall(r"FileScan parquet .*sf0.001/", text)) == 1 and "from_json" not in text
