@@ -31,17 +31,27 @@ def minute_stats(edits: DataFrame, order=("seq",)) -> DataFrame:
     distinct editors (non-null user_name, '' counting) and the language of
     the first row by ``order``. A null is_bot counts as neither bot nor human.
 
-    Edits are first counted by minute, editor and language, in one scan and as
-    a hash aggregation where ``order`` is one number; what remains of a busy
-    minute is a row for each of its editors.
+    Edits are first counted by minute and editor, in one scan. An editor is
+    then one row of the minute, so distinct editors need no shuffle of their own.
     """
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
     counters = {"total_edits": F.lit(True), "bot_edits": F.col("is_bot"), "human_edits": ~F.col("is_bot"), "new_pages": F.col("is_new_page")}
-    by_editor = (edits.groupBy(RF.minute_floor("event_time").alias("window_start"), "user_name", "language")
-                 .agg(*[F.count_if(condition).alias(name) for name, condition in counters.items()], F.min(rank).alias("_rank")))
-    return (by_editor.groupBy("window_start")
+    counts = [F.count_if(condition).alias(name) for name, condition in counters.items()]
+    minutes = edits.withColumn("window_start", RF.minute_floor("event_time"))
+    if len(order) == 1:
+        # The first edit of each language is a grouping of its own: with only numbers to keep, both are hash aggregations.
+        by_editor = F.grouping("language") == 1
+        parts = (minutes.groupingSets([["window_start", "user_name"], ["window_start", "language"]], "window_start", "user_name", "language")
+                 .agg(*counts, F.min(order[0]).alias("_rank"), by_editor.alias("_by_editor"))
+                 .select("window_start", "user_name", "language", *[F.when(F.col("_by_editor"), F.col(name)).alias(name) for name in counters],
+                         F.when(~F.col("_by_editor"), F.col("_rank")).alias("_rank")))
+    else:
+        # Several columns are compared as a struct, for which Spark sorts the edits, so the language can come along.
+        first = F.min(F.struct(F.struct(*order).alias("rank"), "language"))
+        parts = (minutes.groupBy("window_start", "user_name").agg(*counts, first.alias("_first"))
+                 .select("window_start", "user_name", "_first.language", *counters, F.col("_first.rank").alias("_rank")))
+    return (parts.groupBy("window_start")
             .agg(*[F.sum(name).cast("long").alias(name) for name in counters],
-                 F.count_distinct("user_name").alias("unique_editors"), F.min_by("language", "_rank").alias("top_language")))
+                 F.count("user_name").alias("unique_editors"), F.min_by("language", "_rank").alias("top_language")))
 
 
 def batch_article_counts(edits: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:

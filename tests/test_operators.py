@@ -39,6 +39,19 @@ def test_minute_stats_rules(spark):
     assert dom[T0] == ("en", 2)
 
 
+def test_minute_stats_with_nulls_and_editors_of_several_languages(spark):
+    df = edits(spark, [
+        (3, 1, "A", "w", "en", "a", True, False), (1, 2, "A", "w", None, "a", False, False), (2, 3, "A", "w", "de", "a", None, None),
+        (4, 61, "A", "w", "en", None, False, True), (5, 61, "A", "w", "en", None, False, True), (6, 62, "A", "w", "de", "b", False, False),
+        (7, 130, "timeless", "w", "fr", "c", False, False), (8, 130, "timeless", "w", "en", "c", False, False)])
+    df = df.withColumn("event_time", F.when(F.col("title") == "A", F.col("event_time")))
+    want = {T0: (3, 1, 1, 0, 1, None), T0 + timedelta(minutes=1): (3, 0, 3, 2, 1, "en"), None: (2, 0, 2, 0, 1, "fr")}
+    for order in (("seq",), ("seq", "title")):
+        found = rollups.minute_stats(df.repartition(3), order)
+        assert {row.window_start: tuple(row)[1:] for row in found.collect()} == want
+    assert rollups.minute_stats(df.limit(0)).collect() == []
+
+
 def test_batch_counts_and_alerts_threshold(spark):
     rows = [(i, 1 + i * 0.1, "Ten", "enwiki", "en", "u", False, False) for i in range(10)]
     rows += [(100 + i, 21 + i * 0.1, "Eleven", "enwiki", "en", "u", False, False) for i in range(11)]

@@ -75,6 +75,14 @@ def test_reads_its_input_once(spark, small_dir, report):
     assert len(re.findall(r"FileScan parquet .*sf0.001/", text)) == 1 and "from_json" not in text
 
 
+def test_minute_statistics_shuffle_twice(spark, small_dir):
+    """By editor, which must not sort the edits, and by minute."""
+    text = plan_text(edits.edit_minute_stats(spark, small_dir))
+    assert text.count("Exchange hashpartitioning") == 2
+    before_any = text.split("Exchange hashpartitioning")[-1]
+    assert "HashAggregate" in before_any and "Sort" not in before_any
+
+
 def test_live_feed_reads_whole_rows_of_new_edits_only(spark, small_dir):
     text = plan_text(dashboard.live_feed(spark, small_dir))
     assert "GreaterThanOrEqual(event_time," in text
